@@ -106,3 +106,9 @@ BUILD_INTERACTIONS_SQL = with_split(
 )
 
 THREE_WAY_SPLIT_SQL = with_split("SELECT row_key, user_id, movie_id, split FROM split")
+
+ORACLE_SQL: dict[str, str] = {
+    "validate_ratings": VALIDATE_RATINGS_SQL,
+    "build_interactions": BUILD_INTERACTIONS_SQL,
+    "three_way_split": THREE_WAY_SPLIT_SQL,
+}

@@ -1,0 +1,75 @@
+"""Exactly-once output for ``foreachBatch`` sinks.
+
+``foreachBatch`` may run a micro-batch again after a failure.  Each batch is
+written to a fresh attempt folder and then renamed to ``batch_id=N``; a batch
+whose folder already exists is skipped.  Readers only see renamed (complete)
+batches, so a crash mid-write leaves nothing visible and a replay adds
+nothing twice.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+class BatchCommitter:
+    """Commits one DataFrame per micro-batch under ``root``."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.root}/committed/batch_id={batch_id}"
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return path_exists(spark, self.batch_path(batch_id))
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        target = self.batch_path(batch_id)
+        if path_exists(spark, target):
+            return
+        attempt = f"{self.root}/attempts/{batch_id}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(attempt)
+        fs, src = _fs(spark, attempt)
+        _, dst = _fs(spark, target)
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst) and not fs.exists(dst):
+            raise RuntimeError(f"could not commit micro-batch {batch_id} to {target}")
+
+    def committed_ids(self, spark: SparkSession) -> list[int]:
+        fs, p = _fs(spark, f"{self.root}/committed")
+        if not fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p))
+
+    def read_all(self, spark: SparkSession, schema) -> DataFrame:
+        """Union of all committed batches (empty with ``schema`` when none)."""
+        if not self.committed_ids(spark):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.root}/committed")
+
+    def read_latest(self, spark: SparkSession, schema) -> DataFrame:
+        """The last committed batch (for snapshot outputs)."""
+        ids = self.committed_ids(spark)
+        if not ids:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.batch_path(ids[-1]))
