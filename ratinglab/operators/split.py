@@ -32,20 +32,38 @@ class Threshold:
     row_key: str
 
 
-def strata_breaks(df: DataFrame, label: str = "rating") -> list[float]:
-    """Distinct values among the minimum, the three quartiles and the maximum.
-
-    ``percentile`` is exact with linear interpolation; its buffer is a map of
-    distinct label values to counts, so it stays small for a rating label.
-    """
+def _breaks_and_count(df: DataFrame, label: str) -> tuple[list[float], int]:
     row = df.agg(
         F.min(label).alias("lo"),
         F.percentile(F.col(label), F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])).alias("q"),
         F.max(label).alias("hi"),
+        F.count("*").alias("n"),
     ).first()
     if row is None or row["lo"] is None:
-        return []
-    return sorted({float(row["lo"]), *[float(v) for v in row["q"]], float(row["hi"])})
+        return [], int(row["n"]) if row else 0
+    return sorted({float(row["lo"]), *[float(v) for v in row["q"]], float(row["hi"])}), int(row["n"])
+
+
+def strata_breaks(df: DataFrame, label: str = "rating") -> list[float]:
+    """Distinct values among the minimum, the three quartiles and the maximum.
+
+    ``percentile`` is exact with linear interpolation; its buffer is a map of
+    distinct label values to counts, so it stays small for a rating label.
+    """
+    return _breaks_and_count(df, label)[0]
+
+
+def prefix_length(n_rows: int, rows_per_bucket: int = 4096, longest: int = 6) -> int:
+    """Hex digits of the hash prefix: about ``rows_per_bucket`` rows per bucket.
+
+    With 6 digits (16.7 million buckets per stratum) the boundary bucket of a
+    trillion-row stratum holds about 60 thousand rows, while the bucket
+    counts stay a table of tens of millions of small rows.
+    """
+    digits = 1
+    while digits < longest and 16 ** digits * rows_per_bucket < n_rows:
+        digits += 1
+    return digits
 
 
 def stratum_of(label: Column, breaks: list[float]) -> Column:
@@ -131,7 +149,7 @@ def stratified_holdout(
     fraction: float = 0.1,
     key: str = "row_key",
     label: str = "rating",
-    prefix_len: int = 6,
+    prefix_len: int | None = None,
 ) -> DataFrame:
     """Add ``stratum`` (int) and ``held_out`` (bool) to every row of ``df``.
 
@@ -139,7 +157,9 @@ def stratified_holdout(
     small jobs (quartiles, bucket counts, boundary ranks) and returns a lazy
     plan that only adds two columns to ``df``.
     """
-    breaks = strata_breaks(df, label)
+    breaks, n_rows = _breaks_and_count(df, label)
+    if prefix_len is None:
+        prefix_len = prefix_length(n_rows)
     keyed = df.withColumn("stratum", stratum_of(F.col(label), breaks)).withColumn(
         "order_hash", md5_order_key(seed, key)
     )

@@ -102,17 +102,22 @@ def model_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.unionByName(score)
 
 
-def _bias_block(train: DataFrame, key: str, other: DataFrame, other_key: str, lam: float):
+def _bias_block(ws: Workspace, train: DataFrame, key: str, other: DataFrame, other_key: str, lam: float, name: str):
     """Exact minimiser over (mu, b[key]) with the other block's biases fixed.
 
     With ``y = rating - b_other``, ``S`` and ``n`` the per-key sum and count of
     ``y``: ``mu = sum(S / (n + lam)) / sum(n / (n + lam))`` and
     ``b = (S - n * mu) / (n + lam)``.  Solving the unpenalised mean together
-    with each block removes the slow mode of plain alternation.
+    with each block removes the slow mode of plain alternation.  The per-key
+    sums are written once; the mean and the biases come from that key-sized
+    table, not from the rating rows.
     """
     y = F.col("rating") - F.coalesce(F.col("_b_other"), F.lit(0.0))
-    stats = lookup(train, other.select(other_key, F.col("b").alias("_b_other")), other_key).groupBy(key).agg(
-        F.sum(y).alias("s"), F.count("*").alias("n")
+    stats = ws.table(
+        name,
+        lambda: lookup(train, other.select(other_key, F.col("b").alias("_b_other")), other_key)
+        .groupBy(key)
+        .agg(F.sum(y).alias("s"), F.count("*").alias("n")),
     )
     w = F.lit(1.0) / (F.col("n") + F.lit(lam))
     row = stats.agg(F.sum(F.col("s") * w).alias("a"), F.sum(F.col("n") * w).alias("c")).first()
@@ -120,11 +125,9 @@ def _bias_block(train: DataFrame, key: str, other: DataFrame, other_key: str, la
     return mu, stats.select(key, ((F.col("s") - F.col("n") * F.lit(mu)) / (F.col("n") + F.lit(lam))).alias("b"))
 
 
-def _max_change(old: DataFrame, new: DataFrame, key: str) -> float:
-    d = old.withColumnRenamed("b", "_old").join(new, key, "full_outer").agg(
-        F.max(F.abs(F.coalesce(F.col("b"), F.lit(0.0)) - F.coalesce(F.col("_old"), F.lit(0.0))))
-    ).first()[0]
-    return float(d or 0.0)
+def _max_change(old: DataFrame, new: DataFrame, key: str) -> F.Column:
+    diff = old.withColumnRenamed("b", "_old").join(new, key, "full_outer")
+    return diff.select(F.abs(F.coalesce(F.col("b"), F.lit(0.0)) - F.coalesce(F.col("_old"), F.lit(0.0))).alias("d"))
 
 
 def fit_bias_regression(
@@ -135,8 +138,8 @@ def fit_bias_regression(
     Each sweep solves exactly for (mu, movie biases) given the user biases,
     then for (mu, user biases) given the movie biases.  The objective is
     strictly convex, so the sweeps converge to its unique minimiser; they stop
-    when no value moves by more than ``tol``.  Every sweep writes its bias
-    tables, so the plan of each step stays one join and one aggregate deep.
+    when no value moves by more than ``tol``.  Every sweep writes its per-key
+    sums, so the plan of each step stays one join and one aggregate deep.
     Returns (mu, movie biases, user biases, sweeps run).
     """
     train = P.train_rows(ws).select("user_id", "movie_id", "rating")
@@ -144,11 +147,10 @@ def fit_bias_regression(
     movies = train.select("movie_id").distinct().withColumn("b", F.lit(0.0))
     mu = 0.0
     for it in range(1, max_iter + 1):
-        _, new_movies = _bias_block(train, "movie_id", users, "user_id", lam)
-        new_movies = ws.table(f"regression_{lam}_movies_{it}", lambda: new_movies)
-        new_mu, new_users = _bias_block(train, "user_id", new_movies, "movie_id", lam)
-        new_users = ws.table(f"regression_{lam}_users_{it}", lambda: new_users)
-        change = max(abs(new_mu - mu), _max_change(users, new_users, "user_id"), _max_change(movies, new_movies, "movie_id"))
+        _, new_movies = _bias_block(ws, train, "movie_id", users, "user_id", lam, f"regression_{lam}_movies_{it}")
+        new_mu, new_users = _bias_block(ws, train, "user_id", new_movies, "movie_id", lam, f"regression_{lam}_users_{it}")
+        moved = _max_change(users, new_users, "user_id").unionByName(_max_change(movies, new_movies, "movie_id"))
+        change = max(abs(new_mu - mu), float(moved.agg(F.max("d")).first()[0] or 0.0))
         mu, users, movies = new_mu, new_users, new_movies
         if change < tol:
             return mu, movies, users, it
