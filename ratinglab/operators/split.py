@@ -181,13 +181,13 @@ def keys_present(rows: DataFrame, key: str, flag: str) -> DataFrame:
     return rows.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def mark_seen(rows: DataFrame, reference: DataFrame, keys=("user_id", "movie_id"), flag: str = "seen") -> DataFrame:
-    """Add ``flag``: true when every key of the row occurs in ``reference``."""
+def mark_seen(rows: DataFrame, known: DataFrame, keys=("user_id", "movie_id"), flag: str = "seen") -> DataFrame:
+    """Add ``flag``: true when every key of the row occurs in ``known``."""
     out = rows
     parts = []
     for k in keys:
         f = f"_{k}_seen"
-        out = out.join(keys_present(reference, k, f), on=k, how="left")
+        out = out.join(keys_present(known, k, f), on=k, how="left")
         parts.append(F.coalesce(F.col(f), F.lit(False)))
     cond = parts[0]
     for p in parts[1:]:

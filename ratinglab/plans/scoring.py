@@ -8,6 +8,7 @@ scoring jobs and streams reuse it without refitting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.operators.effects import lookup
 from ratinglab.operators.metrics import rmse_aggs
+from ratinglab.operators.ranking import global_rank
 from ratinglab.plans import pipeline as P
 from ratinglab.plans.models import validation_predictions
 from ratinglab.plans.workspace import Workspace
@@ -130,12 +132,17 @@ def final_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def recommend_top_movies(
-    train: DataFrame, catalogue: DataFrame, model: FinalModel, k: int = 10
+    train: DataFrame,
+    catalogue: DataFrame,
+    model: FinalModel,
+    materialize: Callable[[DataFrame], DataFrame],
+    k: int = 10,
 ) -> DataFrame:
     """Top ``k`` unrated catalogue movies per training user, by mu + mL + uL + g.
 
     The movie part ``c = mL + g`` does not depend on the user, so movies are
-    ranked once by ``c``.  A user's top ``k`` unrated movies lie within the
+    ranked once by ``c`` with a distributed sort (``materialize`` writes the
+    numbered rows; see :func:`global_rank`).  A user's top ``k`` unrated movies lie within the
     first ``p`` of that ranking, where ``p = k + #{i : x_i - i < k}`` over the
     ranks ``x_1 < x_2 < ...`` of the movies the user rated.  Each user then
     expands only ``p`` candidate ranks (about ``k`` plus the rated movies
@@ -148,9 +155,8 @@ def recommend_top_movies(
         null_safe=True,
     ).filter(F.col("m").isNotNull())
     movies = movies.withColumn("c", F.col("m") + F.coalesce(F.col("g"), F.lit(0.0)))
-    # One row per catalogue movie with an effect: a catalogue-sized sort.
-    ranking = movies.withColumn(
-        "pos", F.row_number().over(Window.orderBy(F.desc("c"), F.asc("movie_id")))
+    ranking = global_rank(
+        movies.select("movie_id", "c"), [F.desc("c"), F.asc("movie_id")], materialize, name="pos"
     ).select("pos", "movie_id", "c")
     n_ranked = ranking.count()
 
@@ -182,7 +188,10 @@ def recommend_top_movies_per_user(spark: SparkSession, data_dir: str, k: int = 1
     ws = Workspace.of(spark, data_dir)
     model = load_model(spark, model_folder(ws))
     return ws.table(
-        f"recommendations_{k}", lambda: recommend_top_movies(P.train_rows(ws), P.movies(ws), model, k)
+        f"recommendations_{k}",
+        lambda: recommend_top_movies(
+            P.train_rows(ws), P.movies(ws), model, lambda df: ws.table(f"movie_ranking_{k}", lambda: df), k
+        ),
     )
 
 

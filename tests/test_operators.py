@@ -75,3 +75,24 @@ def test_latest_ratings_counts_versions_once(spark):
     out = {(r["user_id"], r["movie_id"]): r for r in latest_ratings(df.unionByName(df)).collect()}
     assert (out[(1, 1)]["rating"], out[(1, 1)]["ts"], out[(1, 1)]["first_ts"], out[(1, 1)]["n_versions"]) == (4.0, 20, 10, 3)
     assert out[(2, 1)]["n_versions"] == 1
+
+
+def test_global_rank_equals_window(spark, scratch_dir):
+    import os
+
+    rng = np.random.default_rng(7)
+    data = [(int(i), float(v)) for i, v in zip(range(20000), rng.integers(0, 50, 20000) / 4)]
+    df = spark.createDataFrame(data, "key long, value double").repartition(7)
+    counter = iter(range(100))
+
+    def materialize(frame):
+        path = os.path.join(scratch_dir, f"t{next(counter)}")
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    from ratinglab.operators.ranking import global_rank
+
+    got = {r["key"]: r["rank"] for r in global_rank(df, [F.desc("value"), F.asc("key")], materialize).collect()}
+    w = Window.orderBy(F.desc("value"), "key")
+    exp = {r["key"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == exp
