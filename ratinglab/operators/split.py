@@ -172,22 +172,28 @@ def stratified_holdout(
     return out
 
 
-def keys_present(rows: DataFrame, key: str, flag: str) -> DataFrame:
-    """Distinct values of ``key`` in ``rows`` with a constant true ``flag`` column.
+def present_keys(rows: DataFrame, keys=("user_id", "movie_id")) -> DataFrame:
+    """Distinct (key name, value) pairs of ``rows`` for several key columns in one pass.
 
-    Used as the right side of a left join that marks whether a key occurs.
-    The distinct is a partial aggregate, so only distinct keys are shuffled.
+    Each row emits one pair per key; the distinct is a partial aggregate, so
+    only distinct pairs are shuffled, and the rows are scanned once however
+    many keys are checked.
     """
-    return rows.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).cast("long").alias("value")) for k in keys])
+    )
+    return rows.select(pairs.alias("p")).select("p.key", "p.value").filter(F.col("value").isNotNull()).distinct()
 
 
 def mark_seen(rows: DataFrame, known: DataFrame, keys=("user_id", "movie_id"), flag: str = "seen") -> DataFrame:
     """Add ``flag``: true when every key of the row occurs in ``known``."""
+    seen = present_keys(known, keys)
     out = rows
     parts = []
     for k in keys:
         f = f"_{k}_seen"
-        out = out.join(keys_present(known, k, f), on=k, how="left")
+        table = seen.filter(F.col("key") == F.lit(k)).select(F.col("value").alias(k), F.lit(True).alias(f))
+        out = out.join(table, on=k, how="left")
         parts.append(F.coalesce(F.col(f), F.lit(False)))
     cond = parts[0]
     for p in parts[1:]:

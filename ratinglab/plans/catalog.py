@@ -39,6 +39,7 @@ JOBS = {
     "recommend_top_movies_per_user": scoring.recommend_top_movies_per_user,
     "rmse_by_user_activity": scoring.rmse_by_user_activity,
     "rmse_by_genre": scoring.rmse_by_genre,
+    "rmse_by_year": scoring.rmse_by_year,
     "model_single_genre": extensions.model_single_genre,
     "model_release_age": extensions.model_release_age,
     "model_popularity": extensions.model_popularity,

@@ -289,6 +289,13 @@ RMSE_BY_GENRE_SQL = with_models(
        count(*) FILTER (WHERE prediction IS NULL) AS n_null
 FROM scored_validation GROUP BY genres"""
 )
+RMSE_BY_YEAR_SQL = with_models(
+    """SELECT year, count(*) AS n_rows,
+       CASE WHEN count(*) FILTER (WHERE prediction IS NULL) > 0 THEN NULL
+            ELSE sqrt(avg(pow(rating - prediction, 2))) END AS rmse,
+       count(*) FILTER (WHERE prediction IS NULL) AS n_null
+FROM scored_validation GROUP BY year"""
+)
 MODEL_POPULARITY_SQL = with_models(
     """, pb AS (SELECT movie_id, CAST(floor(log2(n)) AS INTEGER) AS bucket FROM me),
 pe AS (

@@ -213,3 +213,15 @@ def rmse_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_predictions(ws).groupBy("genres").agg(*rmse_aggs()).select(
         "genres", F.col("n").alias("n_rows"), "rmse", "n_null"
     )
+
+
+def rmse_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of the final model per UTC year of rating.
+
+    Shows whether error drifts over time and whether years without a fitted
+    year effect (null predictions) occur in validation.
+    """
+    ws = Workspace.of(spark, data_dir)
+    return validation_predictions(ws).groupBy("year").agg(*rmse_aggs()).select(
+        "year", F.col("n").alias("n_rows"), "rmse", "n_null"
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.operators.sampling import sample_keys
-from ratinglab.operators.split import mark_seen, stratified_holdout
+from ratinglab.operators.split import stratified_holdout
 from ratinglab.plans import pipeline as P
 from ratinglab.plans.workspace import Workspace
 
