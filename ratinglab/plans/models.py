@@ -211,24 +211,35 @@ def model_final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Eight labelled RMSE rows: seven models on test, the final model on validation.
 
-    Writes the results table to ``out_dir`` (default: the workspace).
+    All seven test scores come from one pass over the test rows with every
+    term joined once; the final model is scored in one pass over validation.
+    Writes the results table to ``out_dir`` when given.
     """
     ws = _ws(spark, data_dir)
 
     def build() -> DataFrame:
-        rows = [
-            (1, "Mean", "test", model_mean(spark, data_dir)),
-            (2, "M", "test", model_movie(spark, data_dir)),
-            (3, "M+U", "test", model_movie_user(spark, data_dir)),
-            (4, "RM+U", "test", model_regularized(spark, data_dir)),
-            (5, "RM+U+G", "test", model_genre(spark, data_dir).filter(F.col("kind") == "score")),
-            (6, "RM+U+RG", "test", model_regularized_genre(spark, data_dir)),
-            (7, "RM+U+G+T", "test", model_year(spark, data_dir).filter(F.col("kind") == "score")),
-            (8, "Final", "validation", model_final_validation(spark, data_dir)),
+        mu = F.lit(P.mu(ws))
+        lam2 = F.lit(P.best_genre_lambda(ws))
+        t = P.year_table(ws).select("year", F.col("effect").alias("t"))
+        rows = lookup(_genre_prediction_rows(ws), t, "year")
+        m0, u0, mL, uL, g, n_g = (F.col(c) for c in ("m0", "u0", "mL", "uL", "g", "n_g"))
+        test_models = [
+            (1, "Mean", mu),
+            (2, "M", mu + m0),
+            (3, "M+U", mu + m0 + u0),
+            (4, "RM+U", mu + mL + uL),
+            (5, "RM+U+G", mu + mL + uL + g),
+            (6, "RM+U+RG", mu + mL + uL + g / (n_g + lam2)),
+            (7, "RM+U+G+T", mu + mL + uL + g + F.col("t")),
         ]
-        values = []
-        for step, method, split, df in rows:
-            values.append((step, method, split, df.select("rmse").first()["rmse"]))
+
+        def rmse_of(pred: F.Column) -> F.Column:
+            return F.when(F.count_if(pred.isNull()) == 0, F.sqrt(F.avg(F.pow(F.col("rating") - pred, 2))))
+
+        scores = rows.agg(*[rmse_of(pred).alias(f"s{step}") for step, _, pred in test_models]).first()
+        final = model_final_validation(spark, data_dir).first()["rmse"]
+        values = [(step, method, "test", scores[f"s{step}"]) for step, method, _ in test_models]
+        values.append((8, "Final", "validation", final))
         schema = StructType(
             [
                 StructField("step", IntegerType()),

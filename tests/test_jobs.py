@@ -108,3 +108,23 @@ def test_approximations_within_bounds(spark, sf001):
     assert len(both) == len(exact) == len(est)
     tol = np.where(both.c < 40, 2, 0.05 * both.c)
     assert (abs(both.users_est - both.c) <= tol).all()
+
+
+def test_report_rows_equal_model_jobs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ratinglab.plans import models
+
+    report = {r["method"]: r["rmse"] for r in models.model_comparison_report(spark, sf001).collect()}
+    singles = {
+        "Mean": models.model_mean(spark, sf001),
+        "M": models.model_movie(spark, sf001),
+        "M+U": models.model_movie_user(spark, sf001),
+        "RM+U": models.model_regularized(spark, sf001),
+        "RM+U+G": models.model_genre(spark, sf001).filter(F.col("kind") == "score"),
+        "RM+U+RG": models.model_regularized_genre(spark, sf001),
+        "RM+U+G+T": models.model_year(spark, sf001).filter(F.col("kind") == "score"),
+        "Final": models.model_final_validation(spark, sf001),
+    }
+    for method, df in singles.items():
+        assert report[method] == pytest.approx(df.first()["rmse"], abs=1e-12), method
