@@ -7,8 +7,14 @@ import os
 from pyspark.sql import functions as F
 
 from ratinglab.sources.tables import read_table
+from ratinglab.plans import pipeline as P
+from ratinglab.plans.scoring import final_model_scoring, model_folder
+from ratinglab.plans.workspace import Workspace
 from ratinglab.streaming.jobs import (
+    DAILY_SCHEMA,
     DEDUPED_SCHEMA,
+    MOVIE_STATS_SCHEMA,
+    run_request_stream,
     RatingStreamOutputs,
     read_stream,
     run_drop_stream,
@@ -51,6 +57,15 @@ def test_rating_stream_restarts(spark, sf001, scratch_dir):
     assert got.count() == exp.count()
     key = ["user_id", "movie_id", "rating", "ts", "received_at"]
     assert got.select(*key).exceptAll(exp.select(*key)).count() == 0
+    valid = validate_rating_rows(read_table(spark, sf001, "ratings")).filter("valid")
+    stats = outputs.movie_stats.read_latest(spark, MOVIE_STATS_SCHEMA)
+    exp_stats = valid.groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.max("ts").alias("last_ts"), F.max("received_at").alias("last_received_at")
+    )
+    assert stats.select("movie_id", "n", "last_ts", "last_received_at").exceptAll(exp_stats).count() == 0
+    assert stats.count() == exp_stats.count()
+    daily = outputs.daily.read_latest(spark, DAILY_SCHEMA)
+    assert daily.agg(F.sum(F.col("n_on_time") + F.col("n_late"))).first()[0] == valid.count()
 
 
 def test_drop_stream_counts_each_line_once(spark, sf001, scratch_dir):
@@ -69,3 +84,25 @@ def test_drop_stream_counts_each_line_once(spark, sf001, scratch_dir):
     out = spark.read.parquet(os.path.join(root, "lines"))
     assert out.count() == lines.select("file_name", "line_no").distinct().count()
     assert out.select("file_name", "line_no").distinct().count() == out.count()
+
+
+def test_request_stream_answers_each_request_once(spark, sf001, scratch_dir):
+    requests = read_table(spark, sf001, "score_requests")
+    staged = os.path.join(scratch_dir, "staged")
+    requests.repartition(2, "request_id").write.parquet(staged)
+    source = os.path.join(scratch_dir, "src", "score_requests.parquet")
+    os.makedirs(source)
+    root = os.path.join(scratch_dir, "requests")
+    ws = Workspace.of(spark, sf001)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    for i, f in enumerate(parts + parts[:1]):
+        # Each run picks up new files from its saved progress; the last run sees nothing new.
+        target = os.path.join(source, f"{i}-{f}") if i < len(parts) else None
+        if target:
+            os.link(os.path.join(staged, f), target)
+        run_request_stream(spark, read_stream(spark, os.path.join(scratch_dir, "src"), "score_requests"),
+                           P.movies(ws), model_folder(ws), root)
+    got = spark.read.parquet(os.path.join(root, "predictions"))
+    exp = final_model_scoring(spark, sf001)
+    assert got.count() == exp.count() == requests.count()
+    assert got.select(*exp.columns).exceptAll(exp).count() == 0
