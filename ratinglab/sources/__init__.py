@@ -11,6 +11,7 @@ from ratinglab.sources.tables import (
 )
 from ratinglab.sources.lines import parse_catalog_lines, parse_rating_lines
 from ratinglab.sources.ratings import validate_rating_rows
+from ratinglab.sources.text import read_movie_text, read_rating_text
 
 __all__ = [
     "CATALOG_UPDATES_SCHEMA",
@@ -20,6 +21,8 @@ __all__ = [
     "SCORE_REQUESTS_SCHEMA",
     "parse_catalog_lines",
     "parse_rating_lines",
+    "read_movie_text",
+    "read_rating_text",
     "read_table",
     "table_path",
     "validate_rating_rows",

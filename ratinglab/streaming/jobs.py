@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     LongType,
@@ -35,7 +34,7 @@ from ratinglab.plans.scoring import load_model, model_folder, score_requests
 from ratinglab.plans.workspace import Workspace
 from ratinglab.sources.lines import parse_rating_lines
 from ratinglab.sources.ratings import RATING_KEY, rejection_reason
-from ratinglab.sources.tables import SCHEMAS, read_table, table_path
+from ratinglab.sources.tables import SCHEMAS, table_path
 from ratinglab.streaming.commit import BatchCommitter, is_directory
 
 DEDUPED_SCHEMA = StructType(

@@ -72,3 +72,23 @@ def test_catalog_lines(spark):
         ("bad", None, None, None),
         ("bad", None, None, None),
     ]
+
+
+def test_text_exports_round_trip(spark, scratch_dir):
+    import os
+
+    from ratinglab.sources.text import read_movie_text, read_rating_text
+
+    # Made-up export files in the '::' format.
+    with open(os.path.join(scratch_dir, "ratings.dat"), "w") as f:
+        f.write("7::10::4.5::946684800\n8::10::3::946684801\nbad line\n")
+    with open(os.path.join(scratch_dir, "movies.dat"), "w") as f:
+        f.write('10::"Quoted" Title, The (1989)::Drama\n11::Part 2: Colon (2001)::A::B\n')
+    ratings = read_rating_text(spark, os.path.join(scratch_dir, "ratings.dat")).orderBy("line").collect()
+    assert [(r["status"], r["user_id"], r["rating"]) for r in ratings] == [
+        ("ok", 7, 4.5), ("ok", 8, 3.0), ("bad", None, None)
+    ]
+    movies = read_movie_text(spark, os.path.join(scratch_dir, "movies.dat")).orderBy("movie_id").collect()
+    assert [(r["movie_id"], r["title"], r["genres"]) for r in movies] == [
+        (10, '"Quoted" Title, The (1989)', "Drama"), (11, "Part 2: Colon (2001)", "A::B")
+    ]
