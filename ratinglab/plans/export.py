@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.plans import profiles as R
@@ -38,5 +40,5 @@ def export_profile_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     if out_dir:
         listing = write(out_dir.rstrip("/"))
     else:
-        listing = ws.value("profiles_export", lambda: write(ws.path("profiles")))
+        listing = ws.value("profiles_export", lambda: write(ws.path(f"profiles-{uuid.uuid4().hex[:8]}")))
     return spark.createDataFrame(listing, "profile string, path string, n_rows long")

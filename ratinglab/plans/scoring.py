@@ -8,6 +8,7 @@ scoring jobs and streams reuse it without refitting.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -67,7 +68,7 @@ def model_folder(ws: Workspace) -> str:
     """The workspace's stored final model, written on first use."""
 
     def write() -> str:
-        path = ws.path("final_model")
+        path = ws.path(f"final_model-{uuid.uuid4().hex[:8]}")
         save_model(_fit(ws), int(P.train_rows(ws).count()), path)
         return path
 

@@ -82,11 +82,13 @@ class Workspace:
         with _LOCK:
             if name not in self._tables:
                 df = build()
+                # A fresh folder per attempt: a failed write never blocks a retry.
+                target = self.path(f"{name}-{uuid.uuid4().hex[:8]}")
                 writer = df.write.mode("errorifexists")
                 if partition_by:
                     writer = writer.partitionBy(*partition_by)
-                writer.parquet(self.path(name))
-                self._tables[name] = (self.path(name), df.schema)
+                writer.parquet(target)
+                self._tables[name] = (target, df.schema)
         path, schema = self._tables[name]
         # The written schema keeps partition columns typed (not inferred as text).
         return self.spark.read.schema(schema).parquet(path)
