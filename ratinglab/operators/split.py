@@ -16,6 +16,7 @@ with no shuffle of the rows themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -185,9 +186,23 @@ def present_keys(rows: DataFrame, keys=("user_id", "movie_id")) -> DataFrame:
     return rows.select(pairs.alias("p")).select("p.key", "p.value").filter(F.col("value").isNotNull()).distinct()
 
 
-def mark_seen(rows: DataFrame, known: DataFrame, keys=("user_id", "movie_id"), flag: str = "seen") -> DataFrame:
-    """Add ``flag``: true when every key of the row occurs in ``known``."""
+def mark_seen(
+    rows: DataFrame,
+    known: DataFrame,
+    keys=("user_id", "movie_id"),
+    flag: str = "seen",
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Add ``flag``: true when every key of the row occurs in ``known``.
+
+    With ``materialize`` (write and read back), the distinct key table is
+    built in one scan of ``known`` and shared by the per-key joins; without
+    it, the optimizer pushes each key's filter below the distinct and scans
+    ``known`` once per key.
+    """
     seen = present_keys(known, keys)
+    if materialize is not None:
+        seen = materialize(seen)
     out = rows
     parts = []
     for k in keys:

@@ -94,7 +94,10 @@ def _first_split(ws: Workspace) -> DataFrame:
             "held_out", "held_1"
         ).withColumnRenamed("stratum", "stratum_1")
         rest = s1.filter(~F.col("held_1"))
-        held = mark_seen(s1.filter(F.col("held_1")), rest, flag="eligible_1")
+        held = mark_seen(
+            s1.filter(F.col("held_1")), rest, flag="eligible_1",
+            materialize=lambda keys: ws.table("split_outer_keys", lambda: keys),
+        )
         return rest.withColumn("eligible_1", F.lit(False)).unionByName(held)
 
     return ws.table("split_outer", build)
@@ -119,7 +122,10 @@ def split_table(ws: Workspace) -> DataFrame:
         candidates = s2.filter(F.col("held_2")).unionByName(
             outer.filter(F.col("eligible_1")).withColumn("held_2", F.lit(False))
         )
-        checked = mark_seen(candidates, train, flag="seen")
+        checked = mark_seen(
+            candidates, train, flag="seen",
+            materialize=lambda keys: ws.table("split_train_keys", lambda: keys),
+        )
         side = (
             F.when(F.col("held_2") & F.col("seen"), F.lit("test"))
             .when(F.col("eligible_1") & F.col("seen"), F.lit("validation"))
