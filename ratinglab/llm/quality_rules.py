@@ -23,7 +23,11 @@ from pyspark.sql import functions as F
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-BLOCKED_WORDS = frozenset({"idiot", "idiots", "moron", "pathetic", "worthless", "stupid", "clown", "disgusting", "loser", "trash"})
+# Insults; a text with several of them is rejected.
+BLOCKED_WORDS = frozenset(
+    "bastard clown disgusting dumb filth idiot idiots imbecile jerk loser losers moron morons pathetic scum scumbag "
+    "stupid trash worthless".split()
+)
 
 _SYMBOLS = str.maketrans("", "", "#*$%&|<>")
 # ASCII white space, the bytes at which bytes.split() cuts.
@@ -77,7 +81,7 @@ class Page:
 
 def _blocked(page: Page) -> bool:
     found = sum(1 for w in re.findall(r"[^\W\d_]+", page.text.lower()) if w in BLOCKED_WORDS)
-    return found >= 2 and found * 1000 >= len(page.words)
+    return found >= 2 and found * 2000 >= len(page.words)
 
 
 # Each rule is true for a page to reject.
