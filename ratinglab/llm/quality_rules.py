@@ -97,8 +97,8 @@ RULES: dict[str, Callable[[Page], bool]] = {
 def rule_order(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000) -> list[str]:
     """Names of :data:`RULES`, most rejections per second first.
 
-    Measured on up to ``sample_rows`` texts; each worker times the rules on
-    fresh pages, so that no rule profits from the figures of another.
+    Measured on about ``sample_rows`` texts where they lie; the rules are timed
+    on fresh pages, so that no rule profits from the figures of another.
     """
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,7 +110,8 @@ def rule_order(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000)
                 rejected = sum(map(rule, pages))
                 yield pd.DataFrame({"rule": [name], "cost": [time.perf_counter() - start], "rejected": [rejected]})
 
-    sample = docs.select(F.col(text_col).cast("string").alias("text")).limit(sample_rows)
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = docs.select(F.col(text_col).alias("text")).sample(share, seed=1)
     measured = (
         sample.mapInPandas(measure, "rule string, cost double, rejected long")
         .groupBy("rule")
