@@ -27,10 +27,12 @@ from ratinglab.llm.storage import materialize
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5
-COMPONENTS = BANDS * ROWS
+# The bands need half of them; the others sharpen the estimate that precedes a comparison of texts.
+COMPONENTS = 2 * BANDS * ROWS
 SIMILARITY = 0.8
-# Of one bit for each component, similar pairs differ in 12 on average; over 30 is beyond five deviations.
-MAX_BITS = 30
+# Of one bit for each component, pairs of similarity 0.8 differ in 25 on average; over 40 is beyond three deviations.
+MAX_BITS = 40
+BITS = ["bits1", "bits2", "bits3", "bits4"]
 SALTS = 32
 _CHUNK = 1 << 19
 
@@ -112,8 +114,8 @@ def sign(docs: DataFrame) -> DataFrame:
         mixed = _mix(found.view(np.uint64))
         keys = np.tile(band_seed, (len(bags), 1))
         for i in range(ROWS):
-            keys = _mix(keys + mixed[:, i::ROWS])
-        bits = np.zeros((len(bags), 128), dtype=np.uint8)
+            keys = _mix(keys + mixed[:, i : BANDS * ROWS : ROWS])
+        bits = np.zeros((len(bags), 64 * len(BITS)), dtype=np.uint8)
         bits[:, :COMPONENTS] = mixed >> np.uint64(63)
         packed = np.packbits(bits, axis=1).view(np.int64)
         prints = [
@@ -124,7 +126,7 @@ def sign(docs: DataFrame) -> DataFrame:
             {
                 "id": ids, "print1": prints[0], "print2": prints[1],
                 "size": [int(c.sum()) for _, c in bags],
-                "bits1": packed[:, 0], "bits2": packed[:, 1], "bands": list(keys.view(np.int64)),
+                **{name: packed[:, i] for i, name in enumerate(BITS)}, "bands": list(keys.view(np.int64)),
             }
         )
 
@@ -141,7 +143,7 @@ def sign(docs: DataFrame) -> DataFrame:
             if ids:
                 yield rows_of(ids, bags)
 
-    schema = f"id {id_type}, print1 long, print2 long, size long, bits1 long, bits2 long, bands array<long>"
+    schema = f"id {id_type}, print1 long, print2 long, size long, {' long, '.join(BITS)} long, bands array<long>"
     return docs.dropna(subset=["text"]).mapInPandas(run, schema)
 
 
@@ -203,9 +205,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _alike(x: str, y: str) -> Column:
     """Cheap test that no similar pair fails in practice: bag sizes and differing bits."""
-    bits = F.bit_count(F.col(f"{x}.bits1").bitwiseXOR(F.col(f"{y}.bits1"))) + F.bit_count(
-        F.col(f"{x}.bits2").bitwiseXOR(F.col(f"{y}.bits2"))
-    )
+    bits = sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in BITS), F.lit(0))
     near = F.least(f"{x}.size", f"{y}.size") >= SIMILARITY * F.greatest(f"{x}.size", f"{y}.size")
     return near & (bits <= MAX_BITS)
 
@@ -222,16 +222,16 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     same = ["print1", "print2", "size"]
     # One document stands for all with an equal bag.
     kept = materialize(
-        signed.filter("id is not null").groupBy(*same).agg(F.min(F.struct("id", "bits1", "bits2", "bands")).alias("r"))
+        signed.filter("id is not null").groupBy(*same).agg(F.min(F.struct("id", *BITS, "bands")).alias("r"))
         .select("r.*", *same)
     )
-    banded = kept.filter("size > 0").select("id", "size", "bits1", "bits2", F.explode("bands").alias("band"))
+    banded = kept.filter("size > 0").select("id", "size", *BITS, F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = materialize(banded.join(shared, "band"))
     fame = materialize(members.groupBy("id").agg(F.sum("n").alias("fame")))
     famed = members.join(fame, "id")
     pivots = materialize(
-        famed.groupBy("band").agg(F.max(F.struct("fame", "id", "size", "bits1", "bits2")).alias("p")).select("band", "p.*")
+        famed.groupBy("band").agg(F.max(F.struct("fame", "id", "size", *BITS)).alias("p")).select("band", "p.*")
     )
     star = members.alias("x").join(pivots.alias("y"), "band").filter((F.col("x.id") != F.col("y.id")) & _alike("x", "y"))
     pairs = materialize(star.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
@@ -243,7 +243,8 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     mixed = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo != hi").select("band")
     open_members = materialize(placed.join(mixed, "band"))
     x, y = open_members.alias("x"), open_members.alias("y")
-    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & _alike("x", "y"))
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
+    rest = x.join(y, apart & _alike("x", "y"))
     rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     rest = materialize(rest.join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
     if not rest.isEmpty():
