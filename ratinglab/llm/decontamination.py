@@ -9,8 +9,6 @@ each value of the item must always stand for the same value of the document.
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.llm.storage import materialize
+
 WINDOW = 5
 MIN_LITERALS = 2
 # Above this many benchmark windows, tasks no longer hold their hashes to filter early.
@@ -27,104 +27,116 @@ UNITS = frozenset(
     "liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month "
     "months year years cent cents dollar dollars euro euros percent degree degrees".split()
 )
-_NUMBER = re.compile(r"[$€£+-]?\d[\d.,:/]*[%]?")
-_EDGES = ".,;:!?\"'()[]{}*#&%$|<>"
-NUMBER, UNIT, NAME, OTHER = 1, 2, 3, 4
-REMEMBERED = 1_000_000
-
+NUMBER, UNIT, NAME = 1, 2, 3
+# Texts are read in parts of this many bytes, each with some of the next.
+PART, MARGIN = 1 << 20, 1 << 14
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = _STEP ** np.arange(1, 65, dtype=np.uint64)
 
-def _ends(token: str) -> bool:
-    return token.rstrip("\"')]}").endswith((".", "!", "?"))
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(ord("a"), ord("z") + 1), *range(ord("0"), ord("9") + 1), *range(0x80, 0x100)]] = True
+_DIGIT, _POINT, _STOP = (np.isin(np.arange(256), list(chars)) for chars in (b"0123456789", b".,", b".!?\n"))
 
 
-def _reading(token: str) -> int:
-    """A token's template word above three flag bits: 1 ends a sentence, 2 is capitalised."""
-    bare = token.strip(_EDGES)
-    ends = int(_ends(token))
-    if _NUMBER.fullmatch(bare):
-        return NUMBER << 3 | ends
-    low = bare.lower()
-    if low in UNITS:
-        return UNIT << 3 | ends
-    word = int.from_bytes(hashlib.blake2b(low.encode(), digest_size=7).digest()) + 16
-    return word << 3 | (2 if bare[:1].isupper() else 0) | ends
+def _sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
+    return total[ends] - total[starts]
 
 
-class Readings(dict):
-    """Readings of the tokens met so far, forgotten when there are too many.
+def read_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """The template word of each word, the words' starts and ends, and the bytes that these refer to.
 
-    With a vocabulary, all other words are read as one and the same word.
+    Words are runs of letters and digits; a point or comma inside a number
+    belongs to it.
     """
-
-    def __init__(self, vocabulary: frozenset[str] | None = None):
-        self.vocabulary = vocabulary
-
-    def __missing__(self, token: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        bare = token.strip(_EDGES)
-        # Only tokens with other characters than letters can be numbers.
-        if self.vocabulary is None or bare.lower() in self.vocabulary or (not bare.isalpha() and _NUMBER.fullmatch(bare)):
-            found = _reading(token)
-        else:
-            found = OTHER << 3 | (2 if bare[:1].isupper() else 0) | int(token[-1] in ".!?\"')]}" and _ends(token))
-        self[token] = found
-        return found
-
-
-def windows(words: list[str], readings: Readings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows with enough literal words; the template words."""
-    if len(words) < WINDOW:  # too short for any
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    read = np.fromiter(map(readings.__getitem__, words), dtype=np.int64, count=len(words))
-    starts = np.r_[True, (read[:-1] & 1).astype(bool)]
-    template = np.where((read & 2).astype(bool) & ~starts, NAME, read >> 3)
-    n = len(words) - WINDOW + 1
+    low, raw = text.lower().encode(), text.encode()
+    data = np.frombuffer(low, dtype=np.uint8)
+    upper = data != np.frombuffer(raw, dtype=np.uint8) if len(raw) == len(low) else np.zeros(len(data), dtype=bool)
+    inside, digit = _LETTER[data], _DIGIT[data]
+    inside[1:-1] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts, starts, ends, low
+    at = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else (
+        np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
+    )
+    hashes = _sums((data.astype(np.uint64) + np.uint64(1)) * _POWERS[at & 63], starts, ends)
+    hashes ^= hashes >> np.uint64(32)
+    template = (hashes * _STEP >> np.uint64(2)).astype(np.int64) + NAME + 1
+    template[np.isin(template, UNIT_WORDS)] = UNIT
+    template[digit[starts]] = NUMBER
+    # A name has one capital, its first letter, and doesn't begin a sentence.
+    begins = np.append(True, _sums(_STOP[data].astype(np.int64), ends[:-1], starts[1:]) > 0)
+    first = upper[starts] | (data[starts] >= 0x80) & upper[np.minimum(starts + 1, len(data) - 1)]
+    capitals = _sums(upper.astype(np.int64), starts, ends)
+    template[first & (capitals == 1) & (ends - starts > 1) & ~begins & (template > NAME)] = NAME
+    return template, starts, ends, low
+
+
+UNIT_WORDS = np.empty(0, dtype=np.int64)
+UNIT_WORDS = np.sort(read_words(" ".join(sorted(UNITS)))[0])
+
+
+def windows(template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the windows with enough literal words."""
+    n = len(template) - WINDOW + 1
+    if n <= 0:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = np.zeros(n, dtype=np.uint64)
-    literals = np.zeros(n, dtype=np.int8)
     for i in range(WINDOW):
-        part = template[i : i + n]
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + part.astype(np.uint64)
+        hashes = hashes * _STEP + template[i : i + n].astype(np.uint64)
         hashes ^= hashes >> np.uint64(29)
-        literals += part > NAME
-    at = np.flatnonzero(literals >= MIN_LITERALS)
-    return at, hashes[at].view(np.int64), template
+    at = np.flatnonzero(_sums((template > NAME).astype(np.int64), np.arange(n), np.arange(n) + WINDOW) >= MIN_LITERALS)
+    return at, hashes[at].view(np.int64)
 
 
-def template_windows(
-    rows: DataFrame, wanted: np.ndarray | None = None, vocabulary: frozenset[str] | None = None
-) -> DataFrame:
+def parts(text: str) -> Iterator[tuple[int, str]]:
+    """Parts of a long text with the number of words before each; neighbours overlap."""
+    start = before = 0
+    while len(text) - start > PART + MARGIN:
+        cut = text.find(" ", start + PART)
+        if cut < 0:
+            break
+        yield before, text[start : cut + MARGIN]
+        before += len(read_words(text[start:cut])[0])
+        start = cut
+    yield before, text[start:]
+
+
+def template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """A row per window of ``text``: ``id``, ``pos``, ``hash`` and ``slots``, the values in its placeholders.
 
-    With ``wanted``, sorted hashes of windows whose words are in
-    ``vocabulary``, only the windows among them.
+    With ``wanted``, sorted hashes, only the windows among them.
     """
     spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(wanted) if wanted is not None else None
     id_type = rows.schema["id"].dataType.simpleString()
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        readings = Readings(vocabulary)
         if shared is not None:
-            # Most windows are turned away by one look at a small table of their leading bits.
-            maybe = np.zeros(1 << 20, dtype=bool)
-            maybe[shared.value.view(np.uint64) >> np.uint64(44)] = True
+            # Most windows are turned away by one look at a table of their leading bits.
+            maybe = np.zeros(1 << 22, dtype=bool)
+            maybe[shared.value.view(np.uint64) >> np.uint64(42)] = True
         for batch in batches:
             found = []
             for key, text in zip(batch["id"], batch["text"]):
-                words = text.split()
-                at, hashes, template = windows(words, readings)
-                if shared is not None:
-                    near = np.flatnonzero(maybe[hashes.view(np.uint64) >> np.uint64(44)])
-                    near = near[np.isin(hashes[near], shared.value)]
-                    at, hashes = at[near], hashes[near]
-                for pos, value in zip(at.tolist(), hashes.tolist()):
-                    span = range(pos, pos + WINDOW)
-                    slots = [words[i].strip(_EDGES).lower() if template[i] <= NAME else None for i in span]
-                    found.append((key, pos, value, slots))
-                if len(found) > 50_000:
-                    yield pd.DataFrame(found, columns=["id", "pos", "hash", "slots"])
-                    found = []
+                for before, part in parts(text):
+                    template, starts, ends, low = read_words(part)
+                    at, hashes = windows(template)
+                    if shared is not None:
+                        near = np.flatnonzero(maybe[hashes.view(np.uint64) >> np.uint64(42)])
+                        near = near[np.isin(hashes[near], shared.value)] if len(near) else near
+                        at, hashes = at[near], hashes[near]
+                    for pos, value in zip(at.tolist(), hashes.tolist()):
+                        span = range(pos, pos + WINDOW)
+                        slots = [
+                            low[starts[i] : ends[i]].decode(errors="replace") if template[i] <= NAME else None for i in span
+                        ]
+                        found.append((key, before + pos, value, slots))
+                    if len(found) > 50_000:
+                        yield pd.DataFrame(found, columns=["id", "pos", "hash", "slots"])
+                        found = []
             yield pd.DataFrame(found, columns=["id", "pos", "hash", "slots"])
 
     return rows.dropna(subset=["text"]).mapInPandas(read, f"id {id_type}, pos long, hash long, slots array<string>")
@@ -145,17 +157,17 @@ def find_leaks(
     count once.
     """
     items = benchmark.select(F.col(item_col).alias("id"), F.col("text"))
-    known = template_windows(items).select(
-        F.col("id").alias("item"), F.col("pos").alias("item_pos"), "hash", F.col("slots").alias("item_slots")
+    known = materialize(
+        template_windows(items).select(
+            F.col("id").alias("item"), F.col("pos").alias("item_pos"), "hash", F.col("slots").alias("item_slots")
+        )
     )
-    wanted = vocabulary = None
+    wanted = None
     if known.count() <= HELD_HASHES:
         wanted = np.unique(known.select("hash").toPandas()["hash"].to_numpy(dtype=np.int64))
-        tokens = items.select(F.explode(F.split("text", r"\s+")).alias("token")).distinct().toPandas()["token"]
-        vocabulary = frozenset(t.strip(_EDGES).lower() for t in tokens)
     sizes = known.groupBy("item").agg(F.countDistinct("item_pos").alias("n_windows"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    matched = template_windows(texts, wanted, vocabulary).join(known, "hash").join(sizes, "item")
+    matched = template_windows(texts, wanted).join(known, "hash").join(sizes, "item")
     # Stretches as long as the item, laid twice so that one of them holds it nearly whole.
     shift: Column = F.col("pos") - F.col("item_pos") + F.col("half") * F.col("n_windows") / 2
     stretch = F.floor(shift / F.col("n_windows"))
