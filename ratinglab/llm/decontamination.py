@@ -31,7 +31,7 @@ NUMBER, UNIT, NAME = 1, 2, 3
 # Texts are read in parts of this many bytes, each with some of the next.
 PART, MARGIN = 1 << 20, 1 << 14
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = _STEP ** np.arange(1, 65, dtype=np.uint64)
+_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(ord("0"), ord("9") + 1), *range(0x80, 0x100)]] = True
@@ -58,18 +58,21 @@ def read_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return starts, starts, ends, low
-    at = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else (
-        np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
-    )
-    hashes = _sums((data.astype(np.uint64) + np.uint64(1)) * _POWERS[at & 63], starts, ends)
+    # A byte's share grows with its place in the text; a word's hash is set back to the word's start.
+    powers = np.cumprod(np.full(len(data), _STEP))
+    hashes = _sums((data + np.uint64(1)) * powers, starts, ends) * np.power(_BACK, starts.astype(np.uint64))
     hashes ^= hashes >> np.uint64(32)
     template = (hashes * _STEP >> np.uint64(2)).astype(np.int64) + NAME + 1
-    template[np.isin(template, UNIT_WORDS)] = UNIT
+    if len(UNIT_WORDS):
+        place = np.minimum(np.searchsorted(UNIT_WORDS, template), len(UNIT_WORDS) - 1)
+        template[UNIT_WORDS[place] == template] = UNIT
     template[digit[starts]] = NUMBER
     # A name has one capital, its first letter, and doesn't begin a sentence.
-    begins = np.append(True, _sums(_STOP[data].astype(np.int64), ends[:-1], starts[1:]) > 0)
+    stops = np.searchsorted(np.flatnonzero(_STOP[data]), starts)
+    begins = np.append(True, stops[1:] > np.searchsorted(np.flatnonzero(_STOP[data]), ends[:-1]))
     first = upper[starts] | (data[starts] >= 0x80) & upper[np.minimum(starts + 1, len(data) - 1)]
-    capitals = _sums(upper.astype(np.int64), starts, ends)
+    changed = np.flatnonzero(upper)
+    capitals = np.searchsorted(changed, ends) - np.searchsorted(changed, starts)
     template[first & (capitals == 1) & (ends - starts > 1) & ~begins & (template > NAME)] = NAME
     return template, starts, ends, low
 

@@ -112,8 +112,9 @@ def judge_urls(
                 fitting = [s for s in stack if path.startswith(s[1])]
                 best = max(fitting, key=lambda s: (len(s[2]), s[2], s[3]), default=None)
                 found.append((best[2], best[3]) if best else (None, default))
-            out = batch.loc[is_page, ["id", "host", "path"]]
-            yield out.assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
+            if found:
+                out = batch.loc[is_page, ["id", "host", "path"]]
+                yield out.assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
 
     id_type = rows.schema["id"].dataType.simpleString()
     judged = swept.mapInPandas(sweep, f"id {id_type}, host string, path string, rule string, verdict string")
