@@ -66,7 +66,7 @@ def trim_chars(x: str | Column, chars: str) -> Column:
 def digits_to_long(x: str | Column, minimum: int | None = None) -> Column:
     """Parse a plain digit string as a long; null when it is not one or overflows."""
     c = col(x)
-    parsed = F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
+    parsed = F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
     if minimum is not None:
         parsed = F.when(parsed >= F.lit(minimum), parsed)
     return parsed

@@ -59,7 +59,7 @@ def model_single_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_years(catalogue: DataFrame) -> DataFrame:
     """movie_id and the release year from a trailing '(dddd)' of the trimmed title."""
-    year = F.regexp_extract(F.trim(F.col("title")), r"\((\d{4})\)$", 1)
+    year = F.regexp_extract(F.trim(F.col("title")), r"\((\d{4})\)\z", 1)
     return catalogue.select("movie_id", F.when(year != F.lit(""), year.cast("int")).alias("release_year"))
 
 
@@ -154,7 +154,7 @@ def fit_bias_regression(
         mu, users, movies = new_mu, new_users, new_movies
         if change < tol:
             return mu, movies, users, it
-    return mu, movies, users, max_iter
+    raise RuntimeError(f"the regression has not converged after {max_iter} sweeps: the last one moved a value by {change}")
 
 
 def fit_bias_regression_iterative(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:

@@ -163,9 +163,14 @@ def lambda_curve(ws: Workspace) -> list[tuple[float, float | None, int]]:
     )
 
 
+def _scored(best: float | None) -> float:
+    if best is None:
+        raise ValueError("no penalty can be chosen: the test split has no row to score")
+    return best
+
+
 def best_lambda(ws: Workspace) -> float:
-    best = best_of(lambda_curve(ws))
-    return 0.0 if best is None else best
+    return _scored(best_of(lambda_curve(ws)))
 
 
 def movie_table(ws: Workspace, lam: float | None = None) -> DataFrame:
@@ -250,5 +255,4 @@ def genre_lambda_curve(ws: Workspace) -> list[tuple[float, float | None, int]]:
 
 
 def best_genre_lambda(ws: Workspace) -> float:
-    best = best_of(genre_lambda_curve(ws))
-    return 0.0 if best is None else best
+    return _scored(best_of(genre_lambda_curve(ws)))

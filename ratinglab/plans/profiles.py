@@ -267,4 +267,6 @@ def user_movie_pivot_sample(
     """
     pairs = _sampled_pairs(spark, data_dir, n_users, n_movies, seed)
     ids = sorted(r["movie_id"] for r in pairs.select("movie_id").distinct().collect())
-    return pairs.groupBy("user_id").pivot("movie_id", ids).agg(F.avg("rating"))
+    users = sample_keys(_train(spark, data_dir), "user_id", n_users, seed)
+    # Sampled users who rated none of the sampled movies keep a row of missing values.
+    return users.join(pairs.groupBy("user_id").pivot("movie_id", ids).agg(F.avg("rating")), "user_id", "left")

@@ -147,7 +147,8 @@ def recommend_top_movies(
     first ``p`` of that ranking, where ``p = k + #{i : x_i - i < k}`` over the
     ranks ``x_1 < x_2 < ...`` of the movies the user rated.  Each user then
     expands only ``p`` candidate ranks (about ``k`` plus the rated movies
-    ranked above them), never the full users x movies product.
+    ranked above them) and those tied with the last, never the full users x
+    movies product.
     """
     movies = lookup(
         lookup(catalogue.select("movie_id", "genres"), model.movie.select("movie_id", F.col("effect").alias("m")), "movie_id"),
@@ -160,6 +161,14 @@ def recommend_top_movies(
         movies.select("movie_id", "c"), [F.desc("c"), F.asc("movie_id")], materialize, name="pos"
     ).select("pos", "movie_id", "c")
     n_ranked = ranking.count()
+    # Movies whose parts differ by less than the rounding of scores can tie: the last position of such a run.
+    step = F.floor(F.col("c") * F.lit(1e8))
+    last = ranking.groupBy(step.alias("step")).agg(F.max("pos").alias("last"))
+    below = last.select((F.col("step") + F.lit(1)).alias("step"), F.col("last").alias("below"))
+    tie_ends = (
+        ranking.withColumn("step", step).join(last, "step").join(below, "step", "left")
+        .select(F.col("pos").alias("p"), F.greatest("last", "below").alias("tie_end"))
+    )
 
     rated = train.select("user_id", "movie_id").distinct().join(ranking.select("movie_id", "pos"), "movie_id")
     ahead = rated.withColumn("i", F.row_number().over(Window.partitionBy("user_id").orderBy("pos"))).groupBy(
@@ -169,9 +178,9 @@ def recommend_top_movies(
     reach = lookup(users, ahead, "user_id").select(
         "user_id", "u", F.least(F.lit(n_ranked), F.lit(k) + F.coalesce(F.col("skip"), F.lit(0))).alias("p")
     )
+    reach = reach.filter(F.col("p") > 0).join(tie_ends, "p")
     candidates = (
-        reach.filter(F.col("p") > 0)
-        .select("user_id", "u", F.explode(F.sequence(F.lit(1), F.col("p").cast("int"))).alias("pos"))
+        reach.select("user_id", "u", F.explode(F.sequence(F.lit(1), F.col("tie_end").cast("int"))).alias("pos"))
         .join(ranking, "pos")
         .join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
         .withColumn("score", F.lit(model.mu) + F.col("u") + F.col("c"))

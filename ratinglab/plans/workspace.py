@@ -3,7 +3,7 @@
 Each job of the library (a split, a model, a profile) starts from the same
 few stages: validated ratings, interactions, the three-way split and the
 fitted effects.  A :class:`Workspace` builds each stage once per input
-folder, writes it as a Parquet table and hands out reads of that table.
+state of the input folder, writes it as a Parquet table and hands out reads of that table.
 Writing cuts the lineage (an effect table no longer drags the split's plan
 behind it), survives the loss of executors, and lets later scans prune
 columns and partitions.
@@ -30,6 +30,20 @@ _LOCK = threading.RLock()
 _REGISTRY: dict[tuple[str, str], "Workspace"] = {}
 
 
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, change time, size and file count of each table in the folder."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = []
+    for table in fs.listStatus(folder):
+        content = fs.getContentSummary(table.getPath())
+        state.append(
+            (table.getPath().getName(), table.getModificationTime(), content.getLength(), content.getFileCount())
+        )
+    return tuple(sorted(state))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set one only when none exists locally."""
     sc = spark.sparkContext
@@ -51,8 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 class Workspace:
     """Stages built from one input folder within one Spark application."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, state: tuple = ()):
         self.spark = spark
+        self.state = state
         self.data_dir = data_dir
         self.root = root
         self._tables: dict[str, tuple[str, object]] = {}
@@ -63,12 +78,22 @@ class Workspace:
         key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
         with _LOCK:
             ws = _REGISTRY.get(key)
-            if ws is None:
+            state = input_state(spark, data_dir)
+            if ws is None or ws.state != state:
                 root = f"{checkpoint_root(spark)}/ratinglab/{uuid.uuid4().hex}"
-                ws = cls(spark, data_dir.rstrip("/"), root)
+                ws = cls(spark, data_dir.rstrip("/"), root, state)
                 _REGISTRY[key] = ws
             return ws
 
+    def discard(self) -> None:
+        """Delete the stages that this workspace has written; later jobs build them anew."""
+        with _LOCK:
+            jvm = self.spark.sparkContext._jvm
+            for path, _ in self._tables.values():
+                target = jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+            self._tables, self._values = {}, {}
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

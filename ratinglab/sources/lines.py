@@ -29,7 +29,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 
     user_id = digits_to_long(field[0], minimum=1)
     movie_id = digits_to_long(field[1], minimum=1)
-    rating_text_ok = field[2].rlike(r"^[0-9]+(\.[0-9]+)?$")
+    rating_text_ok = field[2].rlike(r"^[0-9]+(\.[0-9]+)?\z")
     rating_value = F.when(rating_text_ok, field[2].try_cast("double"))
     rating = F.when(is_on_grid(rating_value), rating_value)
     ts = digits_to_long(field[3])
