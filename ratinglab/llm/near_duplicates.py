@@ -10,8 +10,8 @@ equal to their weighted Jaccard similarity.
 Bands of components put similar documents into buckets.  In each bucket every
 document is compared with one pivot, the document whose bands are shared
 most, rather than with all others.  Documents of one bucket that are still in
-different classes are then compared with each other.  Every link is verified
-on the bags themselves.
+different classes are then compared with each other, if their rarest shingles
+allow it.  Every link is verified on the bags themselves.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.llm.storage import materialize
@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 MAX_BITS = 40
 BITS = ["bits1", "bits2", "bits3", "bits4"]
 SALTS = 32
+# A shingle in more documents than this never pairs them by itself.
+COMMON = 50
 _CHUNK = 1 << 19
 
 
@@ -210,6 +212,70 @@ def _alike(x: str, y: str) -> Column:
     return near & (bits <= MAX_BITS)
 
 
+def elements(docs: DataFrame) -> DataFrame:
+    """``id``, ``size``, ``root`` and ``element`` for each shingle of each text; a repeated shingle has an element per copy."""
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, found, held = [], [], 0
+            for row, (size, text) in enumerate(zip(batch["size"], batch["text"])):
+                grams, counts = bag(text)
+                # Where texts share an id, each meets the size of the other too.
+                if counts.sum() == size:
+                    copy = np.arange(size) - np.repeat(np.cumsum(counts) - counts, counts)
+                    found.append(_mix(np.repeat(grams, counts) + copy.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
+                    rows.append(np.full(size, row))
+                    held += size
+                if held > _CHUNK or found and row == len(batch) - 1:
+                    owners = batch[["id", "size", "root"]].iloc[np.concatenate(rows)]
+                    yield owners.assign(element=np.concatenate(found).view(np.int64))
+                    rows, found, held = [], [], 0
+
+    return docs.select("id", "size", "root", "text").mapInPandas(run, f"id {id_type}, size long, root {id_type}, element long")
+
+
+def pairs_across(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``members`` in different classes that may be similar.
+
+    ``members`` has a row for each document and bucket, with its class
+    ``root``.  Similar documents share four fifths of the larger bag.  So, with
+    all shingles ordered from rare to common, the first one that they share is
+    in the first fifth of both.  If it is rare, it pairs them.  If it is
+    common, all that they share is common, and only documents that mostly
+    consist of common shingles can be similar; their buckets pair those.  Thus
+    many documents around one long passage aren't compared with each other,
+    and no similar pair is lost.
+    """
+    docs = materialize(members.select("id", "root", "size", *BITS).distinct())
+    parts = materialize(elements(docs.join(texts.dropna(), "id")))
+    # Shingles within one class can't link two.
+    counts = parts.groupBy("element").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
+    shared = parts.drop("root").join(counts.filter("lo != hi").select("element", "n"), "element")
+    doc = Window.partitionBy("id", "size")
+    place = F.col("size") - F.count("*").over(doc) + F.row_number().over(doc.orderBy("n", "element"))
+    common = F.sum((F.col("n") > COMMON).cast("long")).over(doc)
+    slack = 1e-6
+    first = materialize(
+        shared.select("id", "size", "element", "n", place.alias("place"), common.alias("common"))
+        .filter(F.col("place") <= F.floor((1 - SIMILARITY) * F.col("size") + slack) + 1)
+    )
+    apart = (F.col("x.root") < F.col("y.root")) & _alike("x", "y")
+
+    rare = materialize(first.filter(F.col("n") <= COMMON).select("id", "size", "element").join(docs, ["id", "size"]))
+    by_shingle = rare.alias("x").join(rare.alias("y"), (F.col("x.element") == F.col("y.element")) & apart)
+
+    mostly = first.filter(F.col("common") >= SIMILARITY * F.col("size") - slack).select("id", "size", "common").distinct()
+    steady = materialize(members.join(mostly, ["id", "size"]))
+    enough = SIMILARITY / (1 + SIMILARITY) * (F.col("x.size") + F.col("y.size")) - slack
+    by_bucket = steady.alias("x").join(
+        steady.alias("y"),
+        (F.col("x.band") == F.col("y.band")) & apart & (F.least("x.common", "y.common") >= enough),
+    )
+    pair = [F.col("x.id").alias("a"), F.col("y.id").alias("b")]
+    return by_shingle.select(*pair).unionByName(by_bucket.select(*pair)).distinct()
+
+
 def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``class_id`` (the smallest id of its class) and ``class_size``.
 
@@ -242,10 +308,7 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo != hi").select("band")
     open_members = materialize(placed.join(mixed, "band"))
-    x, y = open_members.alias("x"), open_members.alias("y")
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
-    rest = x.join(y, apart & _alike("x", "y"))
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    rest = pairs_across(open_members, texts).join(pairs, ["a", "b"], "left_anti")
     rest = materialize(rest.join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         links = materialize(links.unionByName(verify(rest, texts)))

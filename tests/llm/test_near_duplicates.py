@@ -20,17 +20,7 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(agreed) - true) < 0.03
 
 
-def test_classes_equal_brute_force(spark):
-    rng = random.Random(3)
-    words = [f"w{i}" for i in range(500)]
-    texts = [None, None, "", " ", "one two", "One  two"]
-    for _ in range(12):
-        base = [rng.choice(words) for _ in range(120)]
-        for _ in range(rng.randrange(1, 8)):
-            copy = list(base)
-            for _ in range(rng.choice([0, 0, 1, 2, 5])):
-                copy[rng.randrange(len(copy))] = rng.choice(words)
-            texts.append(" ".join(copy))
+def expect_brute_force_classes(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, id string")
     roots = list(range(len(texts)))
     bags = [None if t is None else nd.bag(t) for t in texts]
@@ -45,5 +35,33 @@ def test_classes_equal_brute_force(spark):
     assert clear and found == dict(enumerate(roots))
 
 
+def test_classes_equal_brute_force(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(500)]
+    texts = [None, None, "", " ", "one two", "One  two"]
+    for _ in range(12):
+        base = [rng.choice(words) for _ in range(120)]
+        for _ in range(rng.randrange(1, 8)):
+            copy = list(base)
+            for _ in range(rng.choice([0, 0, 1, 2, 5])):
+                copy[rng.randrange(len(copy))] = rng.choice(words)
+            texts.append(" ".join(copy))
+    expect_brute_force_classes(spark, texts)
+
+
+def test_documents_around_one_long_passage(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    passage = [rng.choice(words) for _ in range(200)]
+    texts = []
+    for i in range(150):
+        own = [rng.choice(words) for _ in range(rng.randrange(18, 80))]
+        texts.append(" ".join(passage + own))
+        if i % 10 == 0:
+            own[rng.randrange(len(own))] = rng.choice(words)
+            texts.append(" ".join(passage + own))
+    expect_brute_force_classes(spark, texts)
+
+
 def test_no_documents(spark):
     assert nd.classify(spark.createDataFrame([], "doc_id long, text string")).count() == 0
