@@ -248,7 +248,7 @@ def pairs_across(members: DataFrame, texts: DataFrame) -> DataFrame:
     and no similar pair is lost.
     """
     docs = materialize(members.select("id", "root", "size", *BITS).distinct())
-    parts = materialize(elements(docs.join(texts.dropna(), "id")))
+    parts = materialize(elements(docs.join(texts, "id")))
     # Shingles within one class can't link two.
     counts = parts.groupBy("element").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
     shared = parts.drop("root").join(counts.filter("lo != hi").select("element", "n"), "element")
@@ -295,23 +295,25 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = materialize(banded.join(shared, "band"))
     fame = materialize(members.groupBy("id").agg(F.sum("n").alias("fame")))
+    # Only the texts in shared buckets are read again.
+    bucketed = materialize(texts.dropna().join(fame, "id", "left_semi"))
     famed = members.join(fame, "id")
     pivots = materialize(
         famed.groupBy("band").agg(F.max(F.struct("fame", "id", "size", *BITS)).alias("p")).select("band", "p.*")
     )
     star = members.alias("x").join(pivots.alias("y"), "band").filter((F.col("x.id") != F.col("y.id")) & _alike("x", "y"))
     pairs = materialize(star.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    links = materialize(verify(pairs, texts))
+    links = materialize(verify(pairs, bucketed))
     roots = components(links)
 
     # What is left: documents that share a bucket but no class yet.
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo != hi").select("band")
     open_members = materialize(placed.join(mixed, "band"))
-    rest = pairs_across(open_members, texts).join(pairs, ["a", "b"], "left_anti")
+    rest = pairs_across(open_members, bucketed).join(pairs, ["a", "b"], "left_anti")
     rest = materialize(rest.join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
     if not rest.isEmpty():
-        links = materialize(links.unionByName(verify(rest, texts)))
+        links = materialize(links.unionByName(verify(rest, bucketed)))
         roots = components(links)
 
     # Copies find the document that stands for them; salts spread large groups of copies.
