@@ -8,10 +8,11 @@ the split is the same on any cluster and on any re-run.
 Scale: a window partitioned by stratum would put a whole stratum (a third of
 all rows, or more) into one task.  Instead the quota-th row of each stratum is
 found by selection: count rows per (stratum, hash prefix), locate the prefix
-bucket holding the boundary with a window over those counts only, and rank
-just the rows of that one bucket.  The result is a per-stratum threshold (at
-most one row per stratum), and every row is flagged by comparing against it,
-with no shuffle of the rows themselves.
+bucket holding the boundary, count that bucket by longer prefixes while it is
+large, and rank just the rows that remain.  A prefix has few values, so the
+counts are combined before the shuffle however many rows there are.  The
+result is a per-stratum threshold (at most one row per stratum), and every row
+is flagged by comparing against it, with no shuffle of the rows themselves.
 """
 
 from __future__ import annotations
@@ -19,12 +20,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import md5_order_key
 
+# Hex digits of an md5 hash.
+HASH_DIGITS = 32
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -33,38 +40,20 @@ class Threshold:
     row_key: str
 
 
-def _breaks_and_count(df: DataFrame, label: str) -> tuple[list[float], int]:
-    row = df.agg(
-        F.min(label).alias("lo"),
-        F.percentile(F.col(label), F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])).alias("q"),
-        F.max(label).alias("hi"),
-        F.count("*").alias("n"),
-    ).first()
-    if row is None or row["lo"] is None:
-        return [], int(row["n"]) if row else 0
-    return sorted({float(row["lo"]), *[float(v) for v in row["q"]], float(row["hi"])}), int(row["n"])
-
-
 def strata_breaks(df: DataFrame, label: str = "rating") -> list[float]:
     """Distinct values among the minimum, the three quartiles and the maximum.
 
     ``percentile`` is exact with linear interpolation; its buffer is a map of
     distinct label values to counts, so it stays small for a rating label.
     """
-    return _breaks_and_count(df, label)[0]
-
-
-def prefix_length(n_rows: int, rows_per_bucket: int = 4096, longest: int = 6) -> int:
-    """Hex digits of the hash prefix: about ``rows_per_bucket`` rows per bucket.
-
-    With 6 digits (16.7 million buckets per stratum) the boundary bucket of a
-    trillion-row stratum holds about 60 thousand rows, while the bucket
-    counts stay a table of tens of millions of small rows.
-    """
-    digits = 1
-    while digits < longest and 16 ** digits * rows_per_bucket < n_rows:
-        digits += 1
-    return digits
+    row = df.agg(
+        F.min(label).alias("lo"),
+        F.percentile(F.col(label), F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])).alias("q"),
+        F.max(label).alias("hi"),
+    ).first()
+    if row["lo"] is None:
+        return []
+    return sorted({float(row["lo"]), *[float(v) for v in row["q"]], float(row["hi"])})
 
 
 def stratum_of(label: Column, breaks: list[float]) -> Column:
@@ -82,55 +71,62 @@ def stratum_of(label: Column, breaks: list[float]) -> Column:
     return expr.otherwise(F.lit(len(breaks) - 1))
 
 
-def _ceil_div_exact(n: Column, fraction: float) -> Column:
-    """``ceil(fraction * n)`` in exact integer arithmetic (0.1 is a decimal tenth)."""
-    frac = Fraction(str(fraction))
-    num, den = frac.numerator, frac.denominator
-    return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long")
+@dataclass(frozen=True)
+class Bucket:
+    """Rows of a stratum that share a hash prefix; the ``need``-th of the ``n`` is the last held-out row."""
+
+    prefix: str
+    need: int
+    n: int
+
+
+def _boundary(sizes: dict[str, int], need: int) -> Bucket:
+    for prefix in sorted(sizes):
+        if need <= sizes[prefix]:
+            return Bucket(prefix, need, sizes[prefix])
+        need -= sizes[prefix]
+    raise ValueError("the held-out fraction must be at most 1")
+
+
+def _rows_of(buckets: dict[int, Bucket]) -> Column:
+    return reduce(
+        or_, [(F.col("stratum") == F.lit(s)) & F.col("order_hash").startswith(b.prefix) for s, b in buckets.items()]
+    )
 
 
 def stratum_thresholds(
-    keyed: DataFrame, fraction: float, prefix_len: int = 6
+    keyed: DataFrame, fraction: float, digits: int = 3, most_ranked: int = 100_000
 ) -> list[Threshold]:
     """Per stratum, the (hash, row_key) of the last held-out row.
 
     ``keyed`` has columns stratum, order_hash and row_key.  Strata whose quota
-    is zero get no threshold.
+    is zero get no threshold.  Each pass counts at most ``16 ** digits``
+    buckets per stratum; buckets of over ``most_ranked`` rows are cut again by
+    the next digits.
     """
-    bucket = F.substring("order_hash", 1, prefix_len)
-    counts = keyed.groupBy("stratum", bucket.alias("bucket")).agg(F.count("*").alias("n"))
-    by_stratum = Window.partitionBy("stratum")
-    running = by_stratum.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = (
-        counts.withColumn("upto", F.sum("n").over(running))
-        .withColumn("total", F.sum("n").over(by_stratum))
-        .withColumn("quota", _ceil_div_exact(F.col("total"), fraction))
-        .filter((F.col("quota") > 0) & (F.col("upto") - F.col("n") < F.col("quota")) & (F.col("upto") >= F.col("quota")))
-        .select("stratum", "bucket", (F.col("quota") - (F.col("upto") - F.col("n"))).alias("need"))
-        .collect()
-    )
-    if not located:
+    boundary: dict[int, Bucket] = {}
+    rows, length = keyed, digits
+    while True:
+        bucket = F.substring("order_hash", 1, length).alias("bucket")
+        sizes: dict[int, dict[str, int]] = {}
+        for r in rows.groupBy("stratum", bucket).agg(F.count("*").alias("n")).collect():
+            sizes.setdefault(r["stratum"], {})[r["bucket"]] = r["n"]
+        for stratum, counts in sizes.items():
+            # The fraction is taken as written: 0.1 is a decimal tenth.
+            quota = ceil(Fraction(str(fraction)) * sum(counts.values()))
+            need = boundary[stratum].need if stratum in boundary else quota
+            if need > 0:
+                boundary[stratum] = _boundary(counts, need)
+        large = {s: b for s, b in boundary.items() if b.n > most_ranked}
+        if not large or length >= HASH_DIGITS:
+            break
+        rows, length = keyed.filter(_rows_of(large)), length + digits
+    if not boundary:
         return []
-    in_boundary = None
-    for r in located:
-        cond = (F.col("stratum") == F.lit(r["stratum"])) & (bucket == F.lit(r["bucket"]))
-        in_boundary = cond if in_boundary is None else (in_boundary | cond)
-    need = {r["stratum"]: r["need"] for r in located}
-    need_expr = None
-    for s, k in need.items():
-        c = F.col("stratum") == F.lit(s)
-        need_expr = F.when(c, F.lit(k)) if need_expr is None else need_expr.when(c, F.lit(k))
-    ranked = (
-        keyed.filter(in_boundary)
-        .select("stratum", "order_hash", "row_key")
-        .withColumn(
-            "rn",
-            F.row_number().over(Window.partitionBy("stratum").orderBy("order_hash", "row_key")),
-        )
-        .filter(F.col("rn") == need_expr)
-        .collect()
-    )
-    return [Threshold(r["stratum"], r["order_hash"], r["row_key"]) for r in ranked]
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy("order_hash", "row_key"))
+    last = reduce(or_, [(F.col("stratum") == F.lit(s)) & (F.col("place") == F.lit(b.need)) for s, b in boundary.items()])
+    ranked = keyed.filter(_rows_of(boundary)).select("stratum", "order_hash", "row_key", place.alias("place"))
+    return [Threshold(r["stratum"], r["order_hash"], r["row_key"]) for r in ranked.filter(last).collect()]
 
 
 def held_out_flag(thresholds: list[Threshold]) -> Column:
@@ -150,23 +146,25 @@ def stratified_holdout(
     fraction: float = 0.1,
     key: str = "row_key",
     label: str = "rating",
-    prefix_len: int | None = None,
+    digits: int = 3,
+    most_ranked: int = 100_000,
 ) -> DataFrame:
     """Add ``stratum`` (int) and ``held_out`` (bool) to every row of ``df``.
 
-    ``key`` must be unique and is the tie-breaker after the hash.  Runs three
-    small jobs (quartiles, bucket counts, boundary ranks) and returns a lazy
-    plan that only adds two columns to ``df``.
+    ``key`` must be unique and is the tie-breaker after the hash.  Runs small
+    jobs (quartiles, bucket counts, boundary ranks) and returns a lazy plan
+    that only adds two columns to ``df``.  ``digits`` and ``most_ranked`` set
+    how the boundary is searched, never what is held out.
     """
-    breaks, n_rows = _breaks_and_count(df, label)
-    if prefix_len is None:
-        prefix_len = prefix_length(n_rows)
+    breaks = strata_breaks(df, label)
     keyed = df.withColumn("stratum", stratum_of(F.col(label), breaks)).withColumn(
         "order_hash", md5_order_key(seed, key)
     )
     if key != "row_key":
         keyed = keyed.withColumn("row_key", F.col(key))
-    thresholds = stratum_thresholds(keyed.select("stratum", "order_hash", "row_key"), fraction, prefix_len)
+    thresholds = stratum_thresholds(
+        keyed.select("stratum", "order_hash", "row_key"), fraction, digits, most_ranked
+    )
     out = keyed.withColumn("held_out", held_out_flag(thresholds)).drop("order_hash")
     if key != "row_key":
         out = out.drop("row_key")

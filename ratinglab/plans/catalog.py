@@ -20,6 +20,7 @@ JOBS = {
     "cold_start_report": splits.cold_start_report,
     "sample_users": splits.sample_users,
     "model_comparison_report": models.model_comparison_report,
+    "model_comparison_development_fit": models.model_comparison_development_fit,
     "model_mean": models.model_mean,
     "movie_effects": models.movie_effects,
     "user_effects": models.user_effects,

@@ -1,4 +1,4 @@
-"""Write the table behind each exploratory figure, one dataset per profile."""
+"""Write the table behind each figure (profiles, tuning curves, model comparison), one dataset per figure."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratinglab.plans import models
 from ratinglab.plans import profiles as R
 from ratinglab.plans.workspace import Workspace
 
@@ -22,6 +23,9 @@ FIGURE_TABLES = {
     "active_user_histogram": R.profile_active_user_histogram,
     "genre_mean_histogram": R.profile_genre_mean_histogram,
     "year_mean_histogram": R.profile_year_mean_histogram,
+    "lambda_curve": models.tune_lambda,
+    "genre_lambda_curve": models.tune_genre_lambda,
+    "model_comparison": models.model_comparison_report,
 }
 
 

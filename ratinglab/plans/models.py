@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from ratinglab.functions.columns import round_half_even
+from ratinglab.operators.bias_model import BiasModel, fit
 from ratinglab.operators.effects import best_of, lookup
 from ratinglab.operators.metrics import rmse_summary
 from ratinglab.plans import pipeline as P
@@ -208,6 +209,18 @@ def model_final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ report
 
 
+def _rmse_by_variant(model: BiasModel, rows: DataFrame) -> dict[str, float | None]:
+    """RMSE of every variant of ``model``, all from one pass; None where a prediction is missing."""
+    predictions = model.predictions()
+    scores = model.with_terms(rows.select("user_id", "movie_id", "rating", "year", "genres")).agg(
+        *[
+            F.when(F.count_if(p.isNull()) == 0, F.sqrt(F.avg(F.pow(F.col("rating") - p, 2)))).alias(f"rmse_{i}")
+            for i, p in enumerate(predictions.values())
+        ]
+    )
+    return dict(zip(predictions, scores.first()))
+
+
 def model_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Eight labelled RMSE rows: seven models on test, the final model on validation.
 
@@ -218,27 +231,9 @@ def model_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | N
     ws = _ws(spark, data_dir)
 
     def build() -> DataFrame:
-        mu = F.lit(P.mu(ws))
-        lam2 = F.lit(P.best_genre_lambda(ws))
-        t = P.year_table(ws).select("year", F.col("effect").alias("t"))
-        rows = lookup(_genre_prediction_rows(ws), t, "year")
-        m0, u0, mL, uL, g, n_g = (F.col(c) for c in ("m0", "u0", "mL", "uL", "g", "n_g"))
-        test_models = [
-            (1, "Mean", mu),
-            (2, "M", mu + m0),
-            (3, "M+U", mu + m0 + u0),
-            (4, "RM+U", mu + mL + uL),
-            (5, "RM+U+G", mu + mL + uL + g),
-            (6, "RM+U+RG", mu + mL + uL + g / (n_g + lam2)),
-            (7, "RM+U+G+T", mu + mL + uL + g + F.col("t")),
-        ]
-
-        def rmse_of(pred: F.Column) -> F.Column:
-            return F.when(F.count_if(pred.isNull()) == 0, F.sqrt(F.avg(F.pow(F.col("rating") - pred, 2))))
-
-        scores = rows.agg(*[rmse_of(pred).alias(f"s{step}") for step, _, pred in test_models]).first()
+        scores = _rmse_by_variant(P.train_model(ws), P.split_rows(ws, "test"))
         final = model_final_validation(spark, data_dir).first()["rmse"]
-        values = [(step, method, "test", scores[f"s{step}"]) for step, method, _ in test_models]
+        values = [(step, method, "test", rmse) for step, (method, rmse) in enumerate(scores.items(), start=1)]
         values.append((8, "Final", "validation", final))
         schema = StructType(
             [
@@ -254,3 +249,32 @@ def model_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | N
     if out_dir:
         table.write.mode("errorifexists").parquet(out_dir)
     return table
+
+
+def model_comparison_development_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What a larger training set gains: validation RMSE of each model fitted on train and on all development rows.
+
+    Both fits use the tuned penalties.  Writes the results table to
+    ``out_dir`` when given.
+    """
+    ws = _ws(spark, data_dir)
+
+    def build() -> DataFrame:
+        developed = fit(
+            P.development_rows(ws),
+            P.best_lambda(ws),
+            P.best_genre_lambda(ws),
+            store=lambda name, table: ws.table(f"development_{name}", lambda: table),
+        )
+        validation = P.split_rows(ws, "validation")
+        n = validation.count()
+        small, large = (_rmse_by_variant(model, validation) for model in (P.train_model(ws), developed))
+        return spark.createDataFrame(
+            [(step, method, n, small[method], large[method]) for step, method in enumerate(small, start=1)],
+            "step int, method string, n long, rmse_train double, rmse_development double",
+        )
+
+    table = ws.table("model_comparison_development", build)
+    if out_dir:
+        table.write.mode("errorifexists").parquet(out_dir)
+    return table

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import epoch_year
+from ratinglab.operators.bias_model import BiasModel
 from ratinglab.operators.effects import (
     LAMBDA_GRID,
     best_of,
@@ -256,3 +257,14 @@ def genre_lambda_curve(ws: Workspace) -> list[tuple[float, float | None, int]]:
 
 def best_genre_lambda(ws: Workspace) -> float:
     return _scored(best_of(genre_lambda_curve(ws)))
+
+
+def train_model(ws: Workspace) -> BiasModel:
+    """All effects fitted on train, at the tuned penalties."""
+    return BiasModel(mu(ws), best_genre_lambda(ws), movie_table(ws), user_table(ws), genre_table(ws), year_table(ws))
+
+
+def development_rows(ws: Workspace) -> DataFrame:
+    """What the outer hold-out leaves: train, test and the rows that the inner hold-out dropped."""
+    side = F.col("split")
+    return split_table(ws).filter(side.isin("train", "test") | ((side == F.lit("dropped")) & F.col("held_2")))

@@ -51,8 +51,9 @@ def _plain_window(df, seed, fraction):
 def test_selection_equals_plain_window_for_any_prefix(spark):
     ratings = [(i * 7919) % 10 / 2 + 0.5 for i in range(3000)]
     df = _rows(spark, ratings)
-    for prefix in (1, 2, 6):
-        out = stratified_holdout(df, "7", 0.1, prefix_len=prefix)
+    # The last two narrow the boundary down in several passes.
+    for digits, most_ranked in ((1, 10_000), (2, 10_000), (6, 10_000), (1, 5), (1, 1)):
+        out = stratified_holdout(df, "7", 0.1, digits=digits, most_ranked=most_ranked)
         held = {r["row_key"] for r in out.filter("held_out").collect()}
         assert held == _plain_window(out, "7", 0.1)
 
