@@ -5,6 +5,8 @@ sentence) turn into typed placeholders.  Windows of five template words are
 hash-joined with those of the benchmark.  Where a document covers most windows
 of an item within one stretch, the values in the placeholders are compared:
 each value of the item must always stand for the same value of the document.
+Wording that repeats in an item also matches at other places of it; values are
+compared only where both texts run on side by side the longest.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.llm.storage import materialize
@@ -177,10 +179,25 @@ def find_leaks(
     pairs = F.expr(
         "filter(arrays_zip(item_slots, slots), p -> p.item_slots is not null and p.slots is not null)"
     )
-    groups = (
+    stretches = (
         matched.withColumn("half", F.explode(F.array(F.lit(0), F.lit(1))))
-        .groupBy("id", "item", "n_windows", "half", stretch.alias("stretch"))
-        .agg(F.countDistinct("item_pos").alias("n"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        .withColumn("stretch", stretch)
+        .withColumn("offset", F.col("pos") - F.col("item_pos"))
+        .repartition("id", "item")
+    )
+    # Of all places that a window matches, the one whose offset the most windows share.
+    one = ["id", "item", "half", "stretch"]
+    shared = F.struct(F.count("*").over(Window.partitionBy(*one, "offset")).alias("n"), (-F.col("offset")).alias("offset"))
+    best = [F.max("shared").over(Window.partitionBy(*one, side)) for side in ("pos", "item_pos")]
+    aligned = (F.col("shared") == F.col("best_pos")) & (F.col("shared") == F.col("best_item_pos"))
+    groups = (
+        stretches.withColumn("shared", shared)
+        .withColumns({"best_pos": best[0], "best_item_pos": best[1]})
+        .groupBy(*one, "n_windows")
+        .agg(
+            F.countDistinct("item_pos").alias("n"),
+            F.array_distinct(F.flatten(F.collect_set(F.when(aligned, pairs)))).alias("pairs"),
+        )
     )
     values = F.size(F.expr("array_distinct(transform(pairs, p -> p.item_slots))"))
     return (
