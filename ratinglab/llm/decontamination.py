@@ -1,8 +1,10 @@
 """Find documents that contain benchmark questions, also re-parameterised ones.
 
 Texts become templates: numbers, units and names (capitalised words inside a
-sentence) turn into typed placeholders.  Windows of five template words are
-hash-joined with those of the benchmark.  Where a document covers most windows
+sentence) turn into typed placeholders.  A capitalised word that begins a
+sentence may be a name or not, so windows with one have two templates.
+Windows of five template words are hash-joined with those of the benchmark.
+Where a document covers most windows
 of an item within one stretch, the values in the placeholders are compared:
 each value of the item must always stand for the same value of the document.
 Wording that repeats in an item also matches at other places of it; values are
@@ -12,6 +14,7 @@ compared only where both texts run on side by side the longest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -45,11 +48,23 @@ def _sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return total[ends] - total[starts]
 
 
-def read_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
-    """The template word of each word, the words' starts and ends, and the bytes that these refer to.
+@lru_cache(maxsize=2)
+def _first_powers(base: np.uint64) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(MARGIN - 1, base)]))
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1; those that most texts need are kept."""
+    if n <= MARGIN:
+        return _first_powers(base)[:n]
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base)]))
+
+
+def read_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """The template word of each word, which may be names, the words' starts and ends, and the bytes that these refer to.
 
     Words are runs of letters and digits; a point or comma inside a number
-    belongs to it.
+    belongs to it.  Capitalised words that begin a sentence may be names.
     """
     low, raw = text.lower().encode(), text.encode()
     data = np.frombuffer(low, dtype=np.uint8)
@@ -59,41 +74,59 @@ def read_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return starts, starts, ends, low
+        return starts, starts > 0, starts, ends, low
     # A byte's share grows with its place in the text; a word's hash is set back to the word's start.
-    powers = np.cumprod(np.full(len(data), _STEP))
-    hashes = _sums((data + np.uint64(1)) * powers, starts, ends) * np.power(_BACK, starts.astype(np.uint64))
+    hashes = _sums((data + np.uint64(1)) * _powers(_STEP, len(data)), starts, ends) * _powers(_BACK, len(data))[starts]
     hashes ^= hashes >> np.uint64(32)
     template = (hashes * _STEP >> np.uint64(2)).astype(np.int64) + NAME + 1
     if len(UNIT_WORDS):
         place = np.minimum(np.searchsorted(UNIT_WORDS, template), len(UNIT_WORDS) - 1)
         template[UNIT_WORDS[place] == template] = UNIT
     template[digit[starts]] = NUMBER
-    # A name has one capital, its first letter, and doesn't begin a sentence.
+    # A name has one capital, its first letter; only inside a sentence does that tell it from other words.
     stops = np.searchsorted(np.flatnonzero(_STOP[data]), starts)
     begins = np.append(True, stops[1:] > np.searchsorted(np.flatnonzero(_STOP[data]), ends[:-1]))
     first = upper[starts] | (data[starts] >= 0x80) & upper[np.minimum(starts + 1, len(data) - 1)]
     changed = np.flatnonzero(upper)
     capitals = np.searchsorted(changed, ends) - np.searchsorted(changed, starts)
-    template[first & (capitals == 1) & (ends - starts > 1) & ~begins & (template > NAME)] = NAME
-    return template, starts, ends, low
+    capitalised = first & (capitals == 1) & (ends - starts > 1) & (template > NAME)
+    template[capitalised & ~begins] = NAME
+    return template, capitalised & begins, starts, ends, low
 
 
 UNIT_WORDS = np.empty(0, dtype=np.int64)
 UNIT_WORDS = np.sort(read_words(" ".join(sorted(UNITS)))[0])
 
 
-def windows(template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows with enough literal words."""
+def windows(template: np.ndarray, maybe: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the windows with enough literal words, and whether words that ``maybe`` marks are names there.
+
+    Windows with such words come once with them as literals and once as names.
+    """
     n = len(template) - WINDOW + 1
     if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+
     hashes = np.zeros(n, dtype=np.uint64)
     for i in range(WINDOW):
         hashes = hashes * _STEP + template[i : i + n].astype(np.uint64)
         hashes ^= hashes >> np.uint64(29)
-    at = np.flatnonzero(_sums((template > NAME).astype(np.int64), np.arange(n), np.arange(n) + WINDOW) >= MIN_LITERALS)
-    return at, hashes[at].view(np.int64)
+    literals = np.concatenate([[0], np.cumsum(template > NAME)])
+    plain = np.flatnonzero(literals[WINDOW:] - literals[:-WINDOW] >= MIN_LITERALS)
+    near = np.zeros(len(template) + WINDOW, dtype=bool)
+    near[(np.flatnonzero(maybe)[:, None] - np.arange(WINDOW)).ravel()] = True
+    words = np.where(maybe, NAME, template)[np.flatnonzero(near[:n])[:, None] + np.arange(WINDOW)]
+    enough = (words > NAME).sum(axis=1) >= MIN_LITERALS
+    named, words = np.flatnonzero(near[:n])[enough], words[enough].astype(np.uint64)
+    again = np.zeros(len(named), dtype=np.uint64)
+    for i in range(WINDOW):
+        again = again * _STEP + words[:, i]
+        again ^= again >> np.uint64(29)
+    return (
+        np.concatenate([plain, named]),
+        np.concatenate([hashes[plain], again]).view(np.int64),
+        np.arange(len(plain) + len(named)) >= len(plain),
+    )
 
 
 def parts(text: str) -> Iterator[tuple[int, str]]:
@@ -110,7 +143,7 @@ def parts(text: str) -> Iterator[tuple[int, str]]:
 
 
 def template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """A row per window of ``text``: ``id``, ``pos``, ``hash`` and ``slots``, the values in its placeholders.
+    """A row per window of ``text`` and template of it: ``id``, ``pos``, ``hash`` and ``slots``, the values in its placeholders.
 
     With ``wanted``, sorted hashes, only the windows among them.
     """
@@ -127,16 +160,18 @@ def template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataF
             found = []
             for key, text in zip(batch["id"], batch["text"]):
                 for before, part in parts(text):
-                    template, starts, ends, low = read_words(part)
-                    at, hashes = windows(template)
+                    template, initial, starts, ends, low = read_words(part)
+                    at, hashes, named = windows(template, initial)
                     if shared is not None:
                         near = np.flatnonzero(maybe[hashes.view(np.uint64) >> np.uint64(42)])
                         near = near[np.isin(hashes[near], shared.value)] if len(near) else near
-                        at, hashes = at[near], hashes[near]
-                    for pos, value in zip(at.tolist(), hashes.tolist()):
-                        span = range(pos, pos + WINDOW)
+                        at, hashes, named = at[near], hashes[near], named[near]
+                    for pos, value, names in zip(at.tolist(), hashes.tolist(), named.tolist()):
                         slots = [
-                            low[starts[i] : ends[i]].decode(errors="replace") if template[i] <= NAME else None for i in span
+                            low[starts[i] : ends[i]].decode(errors="replace")
+                            if template[i] <= NAME or names and initial[i]
+                            else None
+                            for i in range(pos, pos + WINDOW)
                         ]
                         found.append((key, before + pos, value, slots))
                     if len(found) > 50_000:
