@@ -13,6 +13,7 @@ compared only where both texts run on side by side the longest.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,6 +39,10 @@ PART, MARGIN = 1 << 20, 1 << 14
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
+# Capitals that take more or fewer bytes than their small letters, such as the dotted I and the Kelvin sign.
+RESIZED = "".join(
+    c for c in map(chr, range(0x80, 0x10000)) if c.isupper() and len(c.lower().encode()) != len(c.encode())
+)
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(ord("0"), ord("9") + 1), *range(0x80, 0x100)]] = True
 _DIGIT, _POINT, _STOP = (np.isin(np.arange(256), list(chars)) for chars in (b"0123456789", b".,", b".!?\n"))
@@ -48,6 +53,19 @@ def _sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return total[ends] - total[starts]
 
 
+def _capitals(text: str, low: bytes) -> np.ndarray:
+    """The bytes of ``low``, the text in lower case, that stand for capitals."""
+    if text.isascii() or not any(letter in text for letter in RESIZED):
+        return np.frombuffer(low, dtype=np.uint8) != np.frombuffer(text.encode(), dtype=np.uint8)
+    found = []
+    for piece in re.split(f"([{RESIZED}])", text):
+        if piece and piece in RESIZED:
+            found.append(np.arange(len(piece.lower().encode())) == 0)
+        else:
+            found.append(_capitals(piece, piece.lower().encode()))
+    return np.concatenate(found)
+
+
 @lru_cache(maxsize=2)
 def _first_powers(base: np.uint64) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(MARGIN - 1, base)]))
@@ -66,9 +84,8 @@ def read_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     Words are runs of letters and digits; a point or comma inside a number
     belongs to it.  Capitalised words that begin a sentence may be names.
     """
-    low, raw = text.lower().encode(), text.encode()
-    data = np.frombuffer(low, dtype=np.uint8)
-    upper = data != np.frombuffer(raw, dtype=np.uint8) if len(raw) == len(low) else np.zeros(len(data), dtype=bool)
+    low = text.lower().encode()
+    data, upper = np.frombuffer(low, dtype=np.uint8), _capitals(text, low)
     inside, digit = _LETTER[data], _DIGIT[data]
     inside[1:-1] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
