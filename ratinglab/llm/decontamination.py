@@ -181,7 +181,9 @@ def template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataF
                     at, hashes, named = windows(template, initial)
                     if shared is not None:
                         near = np.flatnonzero(maybe[hashes.view(np.uint64) >> np.uint64(42)])
-                        near = near[np.isin(hashes[near], shared.value)] if len(near) else near
+                        if len(near):
+                            place = np.minimum(np.searchsorted(shared.value, hashes[near]), len(shared.value) - 1)
+                            near = near[shared.value[place] == hashes[near]]
                         at, hashes, named = at[near], hashes[near], named[near]
                     for pos, value, names in zip(at.tolist(), hashes.tolist(), named.tolist()):
                         slots = [
