@@ -13,6 +13,11 @@ from ratinglab.llm import decontamination, language_id, line_dedup, mixing, near
 from ratinglab.llm.storage import materialize
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a ``row_key`` of their own each, since ids can be null or repeated."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
     predict = language_id.language_of(spark, language_id.train(docs))
@@ -27,17 +32,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class."""
-    classes = near_duplicates.classify(docs)
-    first = classes.filter(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each near-duplicate class: the smallest id, null after all others, and only one row of it."""
+    keyed = with_row_key(docs)
+    classes = near_duplicates.classify(keyed, id_col="row_key").select("row_key", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = classes.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("class_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = materialize(decontamination.find_leaks(docs, benchmark).select("doc_id").distinct())
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    leaks = materialize(decontamination.find_leaks(keyed, benchmark, id_col="row_key").select("row_key").distinct())
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
