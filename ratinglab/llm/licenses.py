@@ -7,12 +7,16 @@ MinHash bands; a shared value retrieves the notice.  The number of bands
 follows from the least similarity that a window with 80 % of the notice can
 have.  Exact containment of the notice's shingles then decides.
 
+Notices of one to four words have one shingle, the whole notice, which is
+sought among the document's runs of that many words.
+
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +37,38 @@ NOTICES = {
     "of the Software, and to permit persons to whom the Software is furnished to do so",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL (notice)": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "General Public License as published by the Free Software Foundation",
+    "GPL (notice)": "under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "LGPL": "This work is licensed under the GNU Lesser General Public License",
+    "LGPL (notice)": "under the terms of the GNU Lesser General Public License",
+    "AGPL": "This work is licensed under the GNU Affero General Public License",
+    "AGPL (notice)": "under the terms of the GNU Affero General Public License",
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
+    "MPL-2.0 (notice)": "subject to the terms of the Mozilla Public License, v. 2.0.",
+    "EPL-2.0": "Licensed under the Eclipse Public License, version 2.0.",
+    "EPL-2.0 (notice)": "made available under the terms of the Eclipse Public License",
+    "ISC": "Released under the ISC License.",
+    "ISC (permission)": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+    "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+    "to alter it and redistribute it freely",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
+    "CC0-1.0": "Licensed under CC0 1.0.",
     "CC-BY-4.0 (notice)": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0 (notice)": "Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC-BY-NC-4.0 (notice)": "Creative Commons Attribution-NonCommercial 4.0 International License",
+    "All rights reserved": "All rights reserved.",
+    "All rights reserved (de)": "Alle Rechte vorbehalten.",
+    "All rights reserved (fr)": "Tous droits réservés.",
+    "All rights reserved (es)": "Todos los derechos reservados.",
 }
 
 
@@ -47,21 +76,37 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(NOTICES.items()), "license string, text string")
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of the text's five-word runs in order; words are runs of letters and digits in any case."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed only once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def word_hashes(text: Column) -> Column:
+    """Hashes of the text's words in order; words are runs of letters and digits in any case."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    # The outer transform names the word hashes, so that they are made once.
-    runs = F.transform(
-        F.array(hashed),
-        lambda h: F.when(
-            F.size(h) >= SHINGLE,
-            F.transform(
-                F.sequence(F.lit(0), F.size(h) - SHINGLE), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(SHINGLE)])
-            ),
-        ).otherwise(F.array().cast("array<bigint>")),
-    )
-    return F.element_at(runs, 1)
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def runs(words: Column, length: int = SHINGLE) -> Column:
+    """Hashes of the runs of ``length`` words in order."""
+    return F.when(
+        F.size(words) >= length,
+        F.transform(
+            F.sequence(F.lit(0), F.size(words) - length), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)])
+        ),
+    ).otherwise(F.array().cast("array<bigint>"))
+
+
+def notice_shingles(text: Column) -> Column:
+    """Distinct shingles of a notice; one of fewer than five words is a shingle as a whole."""
+
+    def own(words: Column) -> Column:
+        found = runs(words)
+        for length in range(1, SHINGLE):
+            found = F.when(F.size(words) == length, runs(words, length)).otherwise(found)
+        return F.array_distinct(found)
+
+    return _once(word_hashes(text), own)
 
 
 def bands_needed(notice: int, window: int) -> int:
@@ -79,34 +124,41 @@ def window_bands(hashes: Column, settings: dict[int, int]) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(h), F.lit(1)), F.lit(window // 2))
         return F.flatten(F.transform(starts, lambda i: F.slice(F.sort_array(F.slice(h, i, window)), 1, keep)))
 
-    bands = F.transform(F.array(hashes), lambda h: F.array_distinct(F.concat(*[minima(h, w, k) for w, k in settings.items()])))
-    return F.element_at(bands, 1)
+    return _once(hashes, lambda h: F.array_distinct(F.concat(*[minima(h, w, k) for w, k in settings.items()])))
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document and notice that it holds: id, ``license``, ``containment`` (0.8 to 1).
 
-    ``templates`` has ``license`` and ``text``.  Notices of fewer than five
-    words match nothing, nor do null and empty texts.  Rows that share an id
+    ``templates`` has ``license`` and ``text``.  Notices without words match
+    nothing, nor do null and empty texts.  Rows that share an id
     count as one document with the best containment.
     """
     known = materialize(
-        templates.select("license", F.array_distinct(shingles(F.col("text"))).alias("wanted")).filter(F.size("wanted") > 0)
+        templates.select(
+            "license", notice_shingles(F.col("text")).alias("wanted"), F.size(word_hashes(F.col("text"))).alias("n_words")
+        ).filter(F.size("wanted") > 0)
     )
+    short = sorted(r["n_words"] for r in known.filter(F.col("n_words") < SHINGLE).select("n_words").distinct().collect())
     size = F.size("wanted")
     # The shortest window of which a notice fills at most half; long notices are cut into parts of half a window.
     part = F.least(size, F.lit(WINDOWS[-1] // 2))
     window = F.element_at(F.filter(F.array(*map(F.lit, WINDOWS)), lambda w: w >= 2 * part), 1)
-    shortest = known.groupBy(window.alias("window")).agg(F.min(part).alias("part")).collect()
+    shortest = known.filter(F.col("n_words") >= SHINGLE).groupBy(window.alias("window")).agg(F.min(part).alias("part")).collect()
     settings = {r["window"]: bands_needed(r["part"], r["window"]) for r in shortest}
     if not settings:
         settings = {WINDOWS[0]: WINDOWS[0]}
     sought = known.select("license", F.explode("wanted").alias("band"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
-    bands = texts.select("id", F.explode(window_bands(shingles(F.col("text")), settings)).alias("band"))
+
+    def sought_in(words: Column) -> Column:
+        return F.concat(window_bands(runs(words), settings), *[runs(words, n) for n in short])
+
+    bands = texts.select("id", F.explode(_once(word_hashes(F.col("text")), sought_in)).alias("band"))
     candidates = materialize(bands.join(sought, "band").select("id", "license").distinct())
     held = texts.join(candidates, "id").join(known, "license")
-    share = F.size(F.array_intersect("wanted", shingles(F.col("text")))) / F.size("wanted")
+    present = _once(word_hashes(F.col("text")), lambda words: F.concat(*[runs(words, n) for n in (SHINGLE, *short)]))
+    share = F.size(F.array_intersect("wanted", present)) / F.size("wanted")
     return (
         held.select("id", "license", share.alias("containment"))
         .filter(F.col("containment") >= CONTAINMENT)
