@@ -30,8 +30,9 @@ BANDS, ROWS = 25, 5
 # The bands need half of them; the others sharpen the estimate that precedes a comparison of texts.
 COMPONENTS = 2 * BANDS * ROWS
 SIMILARITY = 0.8
-# Of one bit for each component, pairs of similarity 0.8 differ in 25 on average; over 40 is beyond three deviations.
-MAX_BITS = 40
+# Of one bit for each component, pairs of similarity 0.8 differ in 25 on average.  Fewer than one such pair in 100,000
+# differs in over 48, while the bands miss one in 20,000; the more alike, the rarer both.
+MAX_BITS = 48
 BITS = ["bits1", "bits2", "bits3", "bits4"]
 SALTS = 32
 # A shingle in more documents than this never pairs them by itself.
@@ -206,7 +207,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _alike(x: str, y: str) -> Column:
-    """Cheap test that no similar pair fails in practice: bag sizes and differing bits."""
+    """Cheap test that at most one similar pair in 100,000 fails: bag sizes and differing bits."""
     bits = sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in BITS), F.lit(0))
     near = F.least(f"{x}.size", f"{y}.size") >= SIMILARITY * F.greatest(f"{x}.size", f"{y}.size")
     return near & (bits <= MAX_BITS)
@@ -244,8 +245,9 @@ def pairs_across(members: DataFrame, texts: DataFrame) -> DataFrame:
     in the first fifth of both.  If it is rare, it pairs them.  If it is
     common, all that they share is common, and only documents that mostly
     consist of common shingles can be similar; their buckets pair those.  Thus
-    many documents around one long passage aren't compared with each other,
-    and no similar pair is lost.
+    many documents around one long passage aren't compared with each other.
+    Only the estimate that precedes a comparison can lose a similar pair, at
+    most one in 100,000.
     """
     docs = materialize(members.select("id", "root", "size", *BITS).distinct())
     parts = materialize(elements(docs.join(texts, "id")))

@@ -1,5 +1,6 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
+import math
 import random
 
 import numpy as np
@@ -20,6 +21,12 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(agreed) - true) < 0.03
 
 
+def test_estimate_loses_fewer_pairs_than_bands():
+    n, differ = nd.COMPONENTS, (1 - nd.SIMILARITY) / 2
+    lost = sum(math.comb(n, k) * differ**k * (1 - differ) ** (n - k) for k in range(nd.MAX_BITS + 1, n + 1))
+    assert lost < (1 - nd.SIMILARITY**nd.ROWS) ** nd.BANDS
+
+
 def expect_brute_force_classes(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, id string")
     roots = list(range(len(texts)))
