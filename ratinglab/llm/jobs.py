@@ -1,8 +1,8 @@
 """Jobs over a folder of text tables; each takes ``(spark, data_dir)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``pages``
-(page_id, url), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality,
-toxic) as Parquet.
+(page_id, url), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality,
+toxic) and ``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm import (
+    collocations,
     decontamination,
     language_id,
     licenses,
@@ -23,6 +24,8 @@ from ratinglab.llm import (
     quality_rules,
     tokens,
     urls,
+    vector_codes,
+    vector_duplicates,
 )
 
 URL_RULES = [
@@ -90,3 +93,18 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language."""
     return language_id.identify_languages(_table(spark, data_dir, "documents"))
+
+
+def link_alike_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every embedding's near-duplicates and keep one of each connected group."""
+    return vector_duplicates.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def mine_document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the strongest two- and three-word phrases of each language."""
+    return collocations.find_collocations(_table(spark, data_dir, "documents"))
+
+
+def encode_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 codebook indexes."""
+    return vector_codes.encode_vectors(_table(spark, data_dir, "embeddings"))
