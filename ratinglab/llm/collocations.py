@@ -31,6 +31,7 @@ from ratinglab.llm.storage import materialize
 LONGEST = 3
 # What follows the last word of a piece.
 END = 0
+SHARES = 64
 UNKNOWN = "und"
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 # Bytes that are hashed at once, and words that are counted before they leave a task.
@@ -261,7 +262,10 @@ def find_collocations(
         )
         named = named.join(spelled, f"w{i}", "left")
     phrases = named.withColumn("phrase", F.concat_ws(" ", "word1", "word2", "word3"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    listed = phrases.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The best of each share of a language come first, so that no task sorts all its phrases.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    for best in (Window.partitionBy("lang", share), Window.partitionBy("lang")):
+        phrases = phrases.withColumn("rank", F.row_number().over(best.orderBy(*order))).filter(F.col("rank") <= top)
     totals = words.filter(F.col("word") == END).select("lang", "n")
-    return listed.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return phrases.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
