@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ratinglab.plans import approx, export, extensions, ingest, models, profiles, reports, scoring, splits
+from ratinglab.plans import approx, export, extensions, ingest, models, profiles, reports, scoring, selection, splits
 from ratinglab.streaming import jobs as streams
 
 JOBS = {
@@ -73,6 +73,8 @@ JOBS = {
     "stream_daily_rating_counts": streams.stream_daily_rating_counts,
     "stream_dedupe_ratings": streams.stream_dedupe_ratings,
     "stream_score_requests": streams.stream_score_requests,
+    "stream_rating_drops_latest": streams.stream_rating_drops_latest,
+    "effect_selection_report": selection.effect_selection_report,
     "approx_distinct_users_per_genre": approx.approx_distinct_users_per_genre,
     "approx_rating_quartiles": approx.approx_rating_quartiles,
     "approx_median_activity": approx.approx_median_activity,

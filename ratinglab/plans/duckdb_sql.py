@@ -515,6 +515,7 @@ SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts
        count(DISTINCT (ts, rating)) AS n_versions
 FROM vs GROUP BY user_id, movie_id"""
 )
+STREAM_RATING_DROPS_LATEST_SQL = UPSERT_RATINGS_LATEST_SQL
 STREAM_DEDUPE_RATINGS_SQL = with_split("SELECT user_id, movie_id, rating, ts, received_at FROM validated")
 STREAM_MOVIE_RUNNING_STATS_SQL = with_split(
     "SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating, max(ts) AS last_ts, max(received_at) AS last_received_at "

@@ -4,61 +4,29 @@ All streams keep their progress in a checkpoint folder, so stopping and
 restarting (or running ``availableNow`` repeatedly as new files land) neither
 loses nor repeats input.
 
-* Drop-file ingest and request scoring are stateless or keyed-dedupe plans
-  written to Spark's file sink, which is exactly-once on its own.
-* The rating-log streams share one processor.  A streaming aggregate keyed by
-  the whole rating (user, movie, rating, ts) keeps the earliest arrival of
-  every distinct rating; that state is the dedupe state.  Its batch timestamp
-  marks keys first seen in the current micro-batch, and ``foreachBatch``
-  commits those new rows, a running per-movie table and running per-day
-  counts through :class:`BatchCommitter`.
+Streams over ratings and drop files keep no state of their own: each batch is
+merged into stored tables, part by part (see :mod:`ratinglab.streaming.tables`),
+so their memory doesn't grow with what they have seen.  Scoring of requests is
+stateless and written by Spark's file sink, which is exactly-once on its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
-
-from ratinglab.functions.columns import epoch_day
+
 from ratinglab.plans import pipeline as P
 from ratinglab.plans.scoring import load_model, model_folder, score_requests
 from ratinglab.plans.workspace import Workspace
-from ratinglab.sources.lines import parse_rating_lines
-from ratinglab.sources.ratings import RATING_KEY, rejection_reason
 from ratinglab.sources.tables import SCHEMAS, table_path
-from ratinglab.streaming.commit import BatchCommitter, is_directory
-
-DEDUPED_SCHEMA = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("movie_id", LongType()),
-        StructField("rating", DoubleType()),
-        StructField("ts", LongType()),
-        StructField("received_at", TimestampNTZType()),
-    ]
-)
-MOVIE_STATS_SCHEMA = StructType(
-    [
-        StructField("movie_id", LongType()),
-        StructField("n", LongType()),
-        StructField("rating_sum", DoubleType()),
-        StructField("last_ts", LongType()),
-        StructField("last_received_at", TimestampNTZType()),
-    ]
-)
-DAILY_SCHEMA = StructType(
-    [StructField("day", DateType()), StructField("n_on_time", LongType()), StructField("n_late", LongType())]
-)
-LATE_DAYS = 3
+from ratinglab.streaming.current_ratings import CurrentRatings
+from ratinglab.streaming.logs import DropLines, RatingLog
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -72,179 +40,68 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 # ------------------------------------------------------------ rating log
 
 
-def _merge_movie_stats(previous: DataFrame, new_rows: DataFrame) -> DataFrame:
-    fresh = new_rows.groupBy("movie_id").agg(
-        F.count("*").alias("n"),
-        F.sum("rating").alias("rating_sum"),
-        F.max("ts").alias("last_ts"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    both = previous.alias("a").join(fresh.alias("b"), "movie_id", "full_outer")
-    return both.select(
-        "movie_id",
-        (F.coalesce("a.n", F.lit(0)) + F.coalesce("b.n", F.lit(0))).alias("n"),
-        (F.coalesce("a.rating_sum", F.lit(0.0)) + F.coalesce("b.rating_sum", F.lit(0.0))).alias("rating_sum"),
-        F.greatest("a.last_ts", "b.last_ts").alias("last_ts"),
-        F.greatest("a.last_received_at", "b.last_received_at").alias("last_received_at"),
-    )
-
-
-def _arrived_late(days: int = LATE_DAYS) -> F.Column:
-    """True when a rating arrives more than ``days`` days after its UTC event day ended."""
-    deadline = F.date_add(epoch_day("ts"), days + 1).cast("timestamp_ntz")
-    return F.col("received_at") > deadline
-
-
-def _merge_daily(previous: DataFrame, new_rows: DataFrame) -> DataFrame:
-    late = _arrived_late()
-    fresh = new_rows.groupBy(epoch_day("ts").alias("day")).agg(
-        F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late")
-    )
-    both = previous.alias("a").join(fresh.alias("b"), "day", "full_outer")
-    return both.select(
-        "day",
-        (F.coalesce("a.n_on_time", F.lit(0)) + F.coalesce("b.n_on_time", F.lit(0))).alias("n_on_time"),
-        (F.coalesce("a.n_late", F.lit(0)) + F.coalesce("b.n_late", F.lit(0))).alias("n_late"),
-    )
-
-
-class RatingStreamOutputs:
-    """Folders of the rating-log processor under one root."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.checkpoint = f"{self.root}/checkpoint"
-        self.distinct = BatchCommitter(f"{self.root}/distinct")
-        self.late = BatchCommitter(f"{self.root}/late")
-        self.movie_stats = BatchCommitter(f"{self.root}/movie_stats")
-        self.daily = BatchCommitter(f"{self.root}/daily")
-
-
-def run_rating_stream(
-    spark: SparkSession, source: DataFrame, outputs: RatingStreamOutputs
-) -> None:
-    """Process the rating stream until its input is exhausted (``availableNow``)."""
-    # current_timestamp() is the micro-batch's timestamp, recorded in the
-    # offset log, so a replayed batch sees the same value.
-    stamped = source.withColumn("_batch_at", F.current_timestamp())
-    first_arrival = stamped.groupBy(*RATING_KEY).agg(
-        F.min("received_at").alias("received_at"),
-        F.min("_batch_at").alias("_first_batch"),
-        F.max("_batch_at").alias("_this_batch"),
-    )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if outputs.daily.is_committed(batch.sparkSession, batch_id):
-            return
-        new = batch.filter(F.col("_first_batch") == F.col("_this_batch")).select(*RATING_KEY, "received_at")
-        outputs.distinct.commit(new, batch_id)
-        fresh = batch.sparkSession.read.schema(DEDUPED_SCHEMA).parquet(outputs.distinct.batch_path(batch_id))
-        valid = fresh.filter(rejection_reason().isNull())
-        outputs.late.commit(valid.filter(_arrived_late()), batch_id)
-        prev_stats = outputs.movie_stats.read_latest(batch.sparkSession, MOVIE_STATS_SCHEMA)
-        outputs.movie_stats.commit(_merge_movie_stats(prev_stats, valid), batch_id)
-        prev_daily = outputs.daily.read_latest(batch.sparkSession, DAILY_SCHEMA)
-        outputs.daily.commit(_merge_daily(prev_daily, valid), batch_id)
-
-    query = (
-        first_arrival.writeStream.outputMode("update")
-        .option("checkpointLocation", outputs.checkpoint)
-        .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-
-
-def _rating_outputs(spark: SparkSession, data_dir: str) -> RatingStreamOutputs:
+def _rating_log(spark: SparkSession, data_dir: str) -> RatingLog:
     ws = Workspace.of(spark, data_dir)
 
-    def run() -> RatingStreamOutputs:
-        outputs = RatingStreamOutputs(ws.path("rating_stream"))
-        run_rating_stream(spark, read_stream(spark, data_dir, "ratings"), outputs)
-        return outputs
+    def run() -> RatingLog:
+        log = RatingLog(spark, ws.path("rating_log"))
+        log.follow(read_stream(spark, data_dir, "ratings"))
+        return log
 
-    return ws.value("rating_stream", run)
+    return ws.value("rating_log", run)
 
 
 def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct rating once, with its earliest arrival, from the streamed log."""
-    out = _rating_outputs(spark, data_dir)
-    return out.distinct.read_all(spark, DEDUPED_SCHEMA).select(*RATING_KEY, "received_at")
+    return _rating_log(spark, data_dir).distinct_ratings()
 
 
 def stream_movie_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count, mean, last ts and last arrival per movie over distinct valid ratings."""
-    out = _rating_outputs(spark, data_dir)
-    stats = out.movie_stats.read_latest(spark, MOVIE_STATS_SCHEMA)
-    return stats.select(
-        "movie_id", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"), "last_ts", "last_received_at"
-    )
+    return _rating_log(spark, data_dir).movie_stats()
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC event day: ratings on time and ratings more than three days late."""
-    out = _rating_outputs(spark, data_dir)
-    return out.daily.read_latest(spark, DAILY_SCHEMA)
+    return _rating_log(spark, data_dir).daily_counts()
 
 
 # ------------------------------------------------------------ drop files
 
 
-OK_LINE_SCHEMA = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("line_no", LongType()),
-        StructField("line", StringType()),
-        StructField("reason", StringType()),
-        StructField("user_id", LongType()),
-        StructField("movie_id", LongType()),
-        StructField("rating", DoubleType()),
-        StructField("ts", LongType()),
-        StructField("status", StringType()),
-    ]
-)
+def stream_ingest_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ok drop lines ingested from the stream, each (file_name, line_no) once."""
+    ws = Workspace.of(spark, data_dir)
 
+    def run() -> DropLines:
+        lines = DropLines(spark, ws.path("drop_lines"))
+        lines.follow(read_stream(spark, data_dir, "rating_lines"))
+        return lines
 
-def run_drop_stream(spark: SparkSession, source: DataFrame, out_root: str) -> None:
-    """Parse streamed drop lines once per (file_name, line_no) into ``out_root``.
+    return ws.value("drop_lines", run).ratings()
 
-    The file sink is exactly-once; partitions ``status=ok`` (the typed ratings
-    store) and ``status=bad`` (the quarantine with reasons).
-    """
-    parsed = parse_rating_lines(source.dropDuplicates(["file_name", "line_no"]))
-    query = (
-        parsed.writeStream.format("parquet")
-        .partitionBy("status")
-        .option("checkpointLocation", f"{out_root}/checkpoint")
-        .option("path", f"{out_root}/lines")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
 
+def stream_rating_drops_latest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current rating of each user for each movie while drop files stream into the history.
 
-def stream_ingest_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ok drop lines ingested from the stream, each (file_name, line_no) once."""
+    The table at ``table_dir`` (default: the workspace) starts with the valid
+    ratings of the log.  A later run picks up new drop files.
+    """
     ws = Workspace.of(spark, data_dir)
 
-    def run() -> str:
-        root = ws.path("drop_stream")
-        run_drop_stream(spark, read_stream(spark, data_dir, "rating_lines"), root)
-        return root
+    def followed(root: str) -> CurrentRatings:
+        current = CurrentRatings(spark, root)
+        if not current.table.exists():
+            current.merge(P.valid_ratings(ws))
+        current.follow_drops(read_stream(spark, data_dir, "rating_lines"))
+        return current
 
-    root = ws.value("drop_stream", run)
-    lines = spark.read.schema(OK_LINE_SCHEMA).parquet(f"{root}/lines")
-    return lines.filter(F.col("status") == "ok").select("file_name", "line_no", "user_id", "movie_id", "rating", "ts")
+    if table_dir:
+        return followed(table_dir).read()
+    return ws.value("drops_latest", lambda: followed(ws.path("drops_latest"))).read()
 
 
 # ------------------------------------------------------------ score requests
@@ -261,7 +118,7 @@ def run_request_stream(spark: SparkSession, source: DataFrame, catalogue: DataFr
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    query.awaitTermination()
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

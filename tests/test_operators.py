@@ -10,7 +10,8 @@ from ratinglab.functions.columns import epoch_year, round_half_even
 from ratinglab.operators.histogram import histogram
 from ratinglab.operators.ranking import exact_median, rank_by_count
 from ratinglab.operators.sampling import sample_keys
-from ratinglab.plans.ingest import latest_ratings, merge_catalog
+from ratinglab.plans.ingest import merge_catalog, upsert_movie_catalog
+from ratinglab.streaming.current_ratings import CurrentRatings
 
 
 def test_histogram_example(spark):
@@ -66,12 +67,23 @@ def test_merge_catalog_is_order_free(spark):
     b = sorted(merge_catalog(movies, ups.unionByName(ups).orderBy(F.rand(1))).collect())
     assert a == b
     assert [tuple(r) for r in a] == [(1, "A ", None, None), (2, "B2", "", 5), (9, "New", "Y", 4)]
+    # One update after another, the newest first.
+    for seq in (5, 3, 4, 5):
+        movies = merge_catalog(movies, ups.filter(F.col("seq") == seq))
+    assert sorted(movies.collect()) == a
 
 
-def test_latest_ratings_counts_versions_once(spark):
+def test_catalog_is_merged_into_the_same_table_again(spark, odd, scratch_dir):
+    first = upsert_movie_catalog(spark, odd, table_dir=scratch_dir + "/t").collect()
+    assert sorted(upsert_movie_catalog(spark, odd, table_dir=scratch_dir + "/t").collect()) == sorted(first)
+
+
+def test_latest_ratings_counts_versions_once(spark, scratch_dir):
     rows = [(1, 1, 3.0, 10), (1, 1, 4.0, 20), (1, 1, 2.0, 20), (1, 1, 4.0, 20), (2, 1, 5.0, 5)]
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
-    out = {(r["user_id"], r["movie_id"]): r for r in latest_ratings(df.unionByName(df)).collect()}
+    current = CurrentRatings(spark, scratch_dir)
+    current.merge(df.unionByName(df))
+    out = {(r["user_id"], r["movie_id"]): r for r in current.read().collect()}
     assert (out[(1, 1)]["rating"], out[(1, 1)]["ts"], out[(1, 1)]["first_ts"], out[(1, 1)]["n_versions"]) == (4.0, 20, 10, 3)
     assert out[(2, 1)]["n_versions"] == 1
 

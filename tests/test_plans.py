@@ -11,7 +11,7 @@ from ratinglab.plans.catalog import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 STREAMS = {"stream_ingest_rating_drops", "stream_movie_running_stats", "stream_daily_rating_counts",
-           "stream_dedupe_ratings", "stream_score_requests", "export_profile_tables"}
+           "stream_dedupe_ratings", "stream_rating_drops_latest", "stream_score_requests", "export_profile_tables"}
 
 
 def plan_text(df) -> str:

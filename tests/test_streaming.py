@@ -4,22 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.sources.tables import read_table
 from ratinglab.plans import pipeline as P
 from ratinglab.plans.scoring import final_model_scoring, model_folder
 from ratinglab.plans.workspace import Workspace
-from ratinglab.streaming.jobs import (
-    DAILY_SCHEMA,
-    DEDUPED_SCHEMA,
-    MOVIE_STATS_SCHEMA,
-    run_request_stream,
-    RatingStreamOutputs,
-    read_stream,
-    run_drop_stream,
-    run_rating_stream,
-)
+from ratinglab.streaming.jobs import read_stream, run_request_stream
+from ratinglab.streaming.logs import DropLines, RatingLog, arrived_late
 from ratinglab.sources.ratings import validate_rating_rows
 
 
@@ -41,31 +34,36 @@ def _split_into_files(spark, data_dir, name, folder, parts=3):
     return paths
 
 
-def test_rating_stream_restarts(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1, 2]])
+def test_rating_stream_restarts(spark, sf001, scratch_dir, order):
+    """Deliveries in and out of order, one of them twice, end with the batch result."""
     staged = _split_into_files(spark, sf001, "ratings", os.path.join(scratch_dir, "staged"))
     source = os.path.join(scratch_dir, "src", "ratings.parquet")
     os.makedirs(source)
-    outputs = RatingStreamOutputs(os.path.join(scratch_dir, "out"))
-    for i, p in enumerate(staged):
+    for i, k in enumerate(order):
         # Deliver one more file, then run the stream from its saved progress.
-        for f in os.listdir(p):
+        for f in os.listdir(staged[k]):
             if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), os.path.join(source, f"r{i}-{f}"))
-        run_rating_stream(spark, read_stream(spark, os.path.join(scratch_dir, "src"), "ratings"), outputs)
-    got = outputs.distinct.read_all(spark, DEDUPED_SCHEMA)
-    exp = validate_rating_rows(read_table(spark, sf001, "ratings")).drop("valid", "reason")
-    assert got.count() == exp.count()
+                os.link(os.path.join(staged[k], f), os.path.join(source, f"r{i}-{f}"))
+        log = RatingLog(spark, os.path.join(scratch_dir, "out"))
+        log.follow(read_stream(spark, os.path.join(scratch_dir, "src"), "ratings"))
+    exp = validate_rating_rows(read_table(spark, sf001, "ratings"))
     key = ["user_id", "movie_id", "rating", "ts", "received_at"]
+    got = log.distinct_ratings()
+    assert got.count() == exp.count()
     assert got.select(*key).exceptAll(exp.select(*key)).count() == 0
-    valid = validate_rating_rows(read_table(spark, sf001, "ratings")).filter("valid")
-    stats = outputs.movie_stats.read_latest(spark, MOVIE_STATS_SCHEMA)
+    valid = exp.filter("valid")
     exp_stats = valid.groupBy("movie_id").agg(
         F.count("*").alias("n"), F.max("ts").alias("last_ts"), F.max("received_at").alias("last_received_at")
     )
+    stats = log.movie_stats()
     assert stats.select("movie_id", "n", "last_ts", "last_received_at").exceptAll(exp_stats).count() == 0
     assert stats.count() == exp_stats.count()
-    daily = outputs.daily.read_latest(spark, DAILY_SCHEMA)
-    assert daily.agg(F.sum(F.col("n_on_time") + F.col("n_late"))).first()[0] == valid.count()
+    late = valid.filter(arrived_late())
+    assert log.late_arrivals().exceptAll(late.select(*key)).count() == 0
+    totals = log.daily_counts().agg(F.sum("n_on_time"), F.sum("n_late"), F.count_distinct("day"), F.count("*")).first()
+    assert totals[1] == late.count() == log.late_arrivals().count()
+    assert totals[0] + totals[1] == valid.count() and totals[2] == totals[3]
 
 
 def test_drop_stream_counts_each_line_once(spark, sf001, scratch_dir):
@@ -74,16 +72,15 @@ def test_drop_stream_counts_each_line_once(spark, sf001, scratch_dir):
     lines.coalesce(1).write.parquet(staged)
     source = os.path.join(scratch_dir, "src", "rating_lines.parquet")
     os.makedirs(source)
-    root = os.path.join(scratch_dir, "drops")
-    src = os.path.join(scratch_dir, "src")
     part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
     for delivery in ("a", "b"):
         # The same drop delivered again after a restart.
         os.link(os.path.join(staged, part), os.path.join(source, f"{delivery}-{part}"))
-        run_drop_stream(spark, read_stream(spark, src, "rating_lines"), root)
-    out = spark.read.parquet(os.path.join(root, "lines"))
+        stored = DropLines(spark, os.path.join(scratch_dir, "drops"))
+        stored.follow(read_stream(spark, os.path.join(scratch_dir, "src"), "rating_lines"))
+    out = stored.ratings().select("file_name", "line_no").unionByName(stored.quarantine().select("file_name", "line_no"))
     assert out.count() == lines.select("file_name", "line_no").distinct().count()
-    assert out.select("file_name", "line_no").distinct().count() == out.count()
+    assert out.distinct().count() == out.count()
 
 
 def test_request_stream_answers_each_request_once(spark, sf001, scratch_dir):
