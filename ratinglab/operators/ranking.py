@@ -8,8 +8,10 @@ one task.  The functions here avoid that:
   that, and adds each partition's offset from a table with one row per
   partition.
 * :func:`rank_by_count` splits the order into cells of (count value, key
-  range): a small table of cell sizes gives each cell's offset, and rows are
-  numbered only within their cell.
+  range).  A cell's offset is that of its count value plus the cells before it
+  in the same value, and rows are numbered only within their cell.  One task
+  sees a row per different count; there are at most about the square root of
+  twice the rows that were counted.
 """
 
 from __future__ import annotations
@@ -60,8 +62,14 @@ def rank_by_count(df: DataFrame, key: str, metric: str = "n", key_bits: int = 20
     cell = F.shiftright(F.col(key), key_bits)
     keyed = df.withColumn("_cell", cell)
     sizes = keyed.groupBy(metric, "_cell").agg(F.count("*").alias("_size"))
-    before = Window.orderBy(F.desc(metric), F.asc("_cell")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    before = Window.orderBy(F.desc(metric)).rowsBetween(Window.unboundedPreceding, -1)
+    values = sizes.groupBy(metric).agg(F.sum("_size").alias("_all")).select(
+        metric, F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_before")
+    )
+    cells = Window.partitionBy(metric).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.join(values, metric).select(
+        metric, "_cell", (F.col("_before") + F.coalesce(F.sum("_size").over(cells), F.lit(0))).alias("_offset")
+    )
     within = Window.partitionBy(metric, "_cell").orderBy(key)
     return (
         keyed.join(offsets, [metric, "_cell"], "inner")

@@ -2,7 +2,22 @@
 
 from __future__ import annotations
 
-from ratinglab.plans import approx, export, extensions, ingest, models, profiles, reports, scoring, selection, splits
+from ratinglab.plans import (
+    approx,
+    backtest,
+    export,
+    extensions,
+    history,
+    ingest,
+    latent,
+    models,
+    profiles,
+    reports,
+    scoring,
+    selection,
+    similar,
+    splits,
+)
 from ratinglab.streaming import jobs as streams
 
 JOBS = {
@@ -75,6 +90,10 @@ JOBS = {
     "stream_score_requests": streams.stream_score_requests,
     "stream_rating_drops_latest": streams.stream_rating_drops_latest,
     "effect_selection_report": selection.effect_selection_report,
+    "backtest_by_year": backtest.backtest_by_year,
+    "similar_movies": similar.similar_movies,
+    "model_latent_factors": latent.model_latent_factors,
+    "interactions_as_of_time": history.interactions_as_of_time,
     "approx_distinct_users_per_genre": approx.approx_distinct_users_per_genre,
     "approx_rating_quartiles": approx.approx_rating_quartiles,
     "approx_median_activity": approx.approx_median_activity,
