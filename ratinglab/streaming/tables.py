@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 
 
 class PartTable:
-    """A table under ``root`` with rows of ``schema``, in parts by the column ``part``."""
+    """A table under ``root`` with rows of ``schema``, in parts by the column ``part``; files may be sorted by ``order``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, part: str = "part"):
-        self.spark, self.root, self.schema, self.part = spark, root.rstrip("/"), schema, part
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, part: str = "part", order: tuple[str, ...] = ()):
+        self.spark, self.root, self.schema, self.part, self.order = spark, root.rstrip("/"), schema, part, order
 
     def _path(self, name: str):
         jvm = self.spark.sparkContext._jvm
@@ -70,7 +70,10 @@ class PartTable:
         """Write ``rows``, which have the column ``part`` besides the table's own, as the new content of ``parts``."""
         folder = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives each part few files and splits a part that is much larger than others.
-        rows.hint("rebalance", F.col(self.part)).write.partitionBy(self.part).parquet(f"{self.root}/{folder}")
+        balanced = rows.hint("rebalance", F.col(self.part))
+        if self.order:
+            balanced = balanced.sortWithinPartitions(self.part, *self.order)
+        balanced.write.partitionBy(self.part).parquet(f"{self.root}/{folder}")
         fs, path = self._path(folder)
         written = [f.getPath().getName() for f in fs.listStatus(path)]
         new = {name.split("=", 1)[1]: f"{folder}/{name}" for name in written if name.startswith(f"{self.part}=")}
