@@ -7,9 +7,9 @@ rules are merged in that order and swept once; a stack holds the rules whose
 interval is still open, which are always nested.  The innermost fitting rule
 decides.
 
-The order is cut into ranges at the keys of a small sample.  Equal hosts are
-told apart by a hash of the row, so a host with a large share of all rows is
-spread over several ranges.  A rule is sent to each range that its interval
+The order is cut into ranges at the keys of a sample of bounded size.  Equal
+hosts are told apart by a hash of the row, so a host with a large share of all
+rows is spread over several ranges.  A rule is sent to each range that its interval
 touches.
 """
 
@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The driver gets about this many keys, however many pages there are.
+SAMPLE_ROWS = 100_000
 SAMPLE_PER_RANGE = 20
 _LAST = "\U0010ffff"
 
@@ -41,6 +43,19 @@ def host_key(host: Column) -> Column:
     return F.concat(F.concat_ws(".", F.reverse(F.split(host, r"\."))), F.lit("."))
 
 
+def range_bounds(rows: DataFrame, rows_per_range: int) -> list[str]:
+    """Keys that cut ``rows`` (id, path, key) into ranges of nearly equal size, whatever share one host has."""
+    n_rows = rows.count()
+    # Several ranges for each task, as some tasks are dealt more of them than others.
+    ranges = min(n_rows // rows_per_range + 8 * rows.sparkSession.sparkContext.defaultParallelism, SAMPLE_ROWS // SAMPLE_PER_RANGE)
+    # Drawn by a hash of its own: the one in the key sorts the rows of a host, and would draw only the first of them.
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col("id").cast("string"), "path"), F.lit(1 << 31))
+    sample = rows.filter(draw < F.lit(SAMPLE_ROWS / max(n_rows, 1) * (1 << 31))).select("key").collect()
+    ordered = sorted(r["key"] for r in sample)
+    step = max(len(ordered) // ranges, 1)
+    return sorted(set(ordered[step::step]))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -57,22 +72,12 @@ def judge_urls(
     among them null and malformed URLs, get a null rule and ``default``.
     Repeated rows stay; other columns are not read.
     """
-    spark = pages.sparkSession
     url = F.col(url_col)
     rows = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
     rows = rows.withColumn(
         "key", F.concat(host_key("host"), F.lit("\0"), F.hex(F.xxhash64(F.col("id").cast("string"), "path")))
     )
-    ranges = rows.count() // rows_per_range + spark.sparkContext.defaultParallelism
-    # Keys in the order of their hash part are a random sample, the same on every run.
-    sample = (
-        rows.select("key")
-        .orderBy(F.substring_index("key", "\0", -1), "key")
-        .limit(int(ranges) * SAMPLE_PER_RANGE)
-        .collect()
-    )
-    ordered = sorted(r["key"] for r in sample)
-    bounds = sorted(set(ordered[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE]))
+    bounds = range_bounds(rows, rows_per_range)
 
     @F.pandas_udf("int")
     def range_of(keys: pd.Series) -> pd.Series:

@@ -1,8 +1,12 @@
 """URL rules against a plain loop over rules."""
 
 import re
+from bisect import bisect_right
+from collections import Counter
 
-from ratinglab.llm.urls import judge_urls
+from pyspark.sql import functions as F
+
+from ratinglab.llm.urls import judge_urls, range_bounds
 
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/", "block")]
 # Made-up addresses, some malformed on purpose.
@@ -39,3 +43,13 @@ def test_longest_fitting_rule_decides(spark):
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert judge_urls(pages, spark.createDataFrame(RULES, "rule string, verdict string")).count() == 0
+
+
+def test_busy_host_is_spread_evenly(spark):
+    host = F.when(F.col("id") % 5 > 0, "com.busy.").otherwise(F.concat(F.lit("org.h"), F.col("id"), F.lit(".")))
+    rows = spark.range(20_000).withColumn("path", F.lit("/a"))
+    rows = rows.withColumn("key", F.concat(host, F.lit("\0"), F.hex(F.xxhash64(F.col("id").cast("string"), "path"))))
+    bounds = range_bounds(rows, 1000)
+    sizes = Counter(bisect_right(bounds, r["key"]) for r in rows.select("key").collect())
+    assert len(sizes) == len(bounds) + 1 > 20
+    assert max(sizes.values()) <= 2 * 20_000 / len(sizes)
