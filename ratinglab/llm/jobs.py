@@ -64,8 +64,10 @@ def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by the quality rules."""
-    return quality_rules.judge_quality(_table(spark, data_dir, "documents"))
+    """Judge every document by the quality rules, with blocked words learnt from the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    learnt = quality_rules.learn_blocked_words(docs, _table(spark, data_dir, "labels"))
+    return quality_rules.judge_quality(docs, quality_rules.BLOCKED_WORDS | learnt)
 
 
 def classify_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
