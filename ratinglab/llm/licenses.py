@@ -1,14 +1,18 @@
 """Find license notices in documents.
 
-Texts and notices are sets of five-word shingles.  A text is read in windows
-that overlap by half, so that a notice as long as half a window always lies
-within one.  Each window keeps its smallest shingle hashes as single-value
-MinHash bands; a shared value retrieves the notice.  The number of bands
-follows from the least similarity that a window with 80 % of the notice can
-have.  Exact containment of the notice's shingles then decides.
+Texts and notices are sets of five-word shingles.  Long notices are retrieved
+by MinHash: a text is read in windows that overlap by half, so that a stretch
+of half a window always lies within one.  Each window keeps its smallest
+shingle hashes as single-value bands; a shared value retrieves the notice.  The
+number of bands follows from the least similarity that a window with 80 % of
+half a window's notice can have.
 
-Notices of one to four words have one shingle, the whole notice, which is
-sought among the document's runs of that many words.
+Short notices would need so many bands that nothing is saved.  Each is looked
+up by as many of its shingles as a match can lack, and one more.  Notices of one
+to four words have one shingle, the whole notice, which is sought among the
+document's runs of that many words.
+
+Exact containment of the notice's shingles then decides in every case.
 
 Only DataFrame functions are used.
 """
@@ -26,7 +30,9 @@ from ratinglab.llm.storage import materialize
 SHINGLE = 5
 CONTAINMENT = 0.8
 MISS = 1e-3
-WINDOWS = (4, 16, 64)
+WINDOW = 64
+# Shingles from which on a notice is found by its bands.
+LONG = WINDOW // 2
 
 # Common notices as their licences word them.
 NOTICES = {
@@ -35,7 +41,13 @@ NOTICES = {
     "and associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
     "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
     "of the Software, and to permit persons to whom the Software is furnished to do so",
+    "MIT (disclaimer)": "The software is provided \"as is\", without warranty of any kind, express or implied, including "
+    "but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no "
+    "event shall the authors or copyright holders be liable for any claim, damages or other liability",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0 (notice)": "Unless required by applicable law or agreed to in writing, software distributed under the "
+    "License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or "
+    "implied. See the License for the specific language governing permissions and limitations under the License.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "GPL (notice)": "under the terms of the GNU General Public License as published by the Free Software Foundation",
     "LGPL": "This work is licensed under the GNU Lesser General Public License",
@@ -115,16 +127,11 @@ def bands_needed(notice: int, window: int) -> int:
     return min(window, math.ceil(math.log(MISS) / math.log(1 - similarity)))
 
 
-def window_bands(hashes: Column, settings: dict[int, int]) -> Column:
-    """Distinct smallest hashes of all windows; ``settings``: how many to keep for each window length."""
-
-    def minima(h: Column, window: int, keep: int) -> Column:
-        if keep >= window:  # windows that keep everything have all shingles as bands
-            return h
-        starts = F.sequence(F.lit(1), F.greatest(F.size(h), F.lit(1)), F.lit(window // 2))
-        return F.flatten(F.transform(starts, lambda i: F.slice(F.sort_array(F.slice(h, i, window)), 1, keep)))
-
-    return _once(hashes, lambda h: F.array_distinct(F.concat(*[minima(h, w, k) for w, k in settings.items()])))
+def window_bands(hashes: Column, keep: int) -> Column:
+    """The ``keep`` smallest hashes of every window, with all bits flipped to tell them from plain lookups."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(WINDOW // 2))
+    minima = F.flatten(F.transform(starts, lambda i: F.slice(F.sort_array(F.slice(hashes, i, WINDOW)), 1, keep)))
+    return F.transform(F.array_distinct(minima), lambda h: F.bitwise_not(h))
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,18 +148,20 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     )
     short = sorted(r["n_words"] for r in known.filter(F.col("n_words") < SHINGLE).select("n_words").distinct().collect())
     size = F.size("wanted")
-    # The shortest window of which a notice fills at most half; long notices are cut into parts of half a window.
-    part = F.least(size, F.lit(WINDOWS[-1] // 2))
-    window = F.element_at(F.filter(F.array(*map(F.lit, WINDOWS)), lambda w: w >= 2 * part), 1)
-    shortest = known.filter(F.col("n_words") >= SHINGLE).groupBy(window.alias("window")).agg(F.min(part).alias("part")).collect()
-    settings = {r["window"]: bands_needed(r["part"], r["window"]) for r in shortest}
-    if not settings:
-        settings = {WINDOWS[0]: WINDOWS[0]}
-    sought = known.select("license", F.explode("wanted").alias("band"))
+    any_long = not known.filter(size >= LONG).isEmpty()
+    # A match lacks at most this many shingles of its notice, so it has one of any choice of one more.
+    lacking = F.floor((1 - CONTAINMENT) * size + F.lit(1e-9)).cast("int")
+    keys = F.when(size >= LONG, F.transform("wanted", lambda h: F.bitwise_not(h))).otherwise(
+        F.slice(F.sort_array("wanted"), F.lit(1), lacking + 1)
+    )
+    sought = known.select("license", F.explode(keys).alias("band"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
 
     def sought_in(words: Column) -> Column:
-        return F.concat(window_bands(runs(words), settings), *[runs(words, n) for n in short])
+        def of_runs(found: Column) -> Column:
+            return F.concat(found, window_bands(found, bands_needed(LONG, WINDOW))) if any_long else found
+
+        return F.concat(_once(runs(words), of_runs), *[runs(words, n) for n in short])
 
     bands = texts.select("id", F.explode(_once(word_hashes(F.col("text")), sought_in)).alias("band"))
     candidates = materialize(bands.join(sought, "band").select("id", "license").distinct())
