@@ -7,10 +7,13 @@ from ratinglab.plans import (
     backtest,
     export,
     extensions,
+    features,
     history,
     ingest,
     latent,
+    list_quality,
     models,
+    neighbours,
     profiles,
     reports,
     scoring,
@@ -94,6 +97,9 @@ JOBS = {
     "similar_movies": similar.similar_movies,
     "model_latent_factors": latent.model_latent_factors,
     "interactions_as_of_time": history.interactions_as_of_time,
+    "rating_history_features": features.rating_history_features,
+    "model_neighbours": neighbours.model_neighbours,
+    "recommendation_quality_report": list_quality.recommendation_quality_report,
     "approx_distinct_users_per_genre": approx.approx_distinct_users_per_genre,
     "approx_rating_quartiles": approx.approx_rating_quartiles,
     "approx_median_activity": approx.approx_median_activity,
