@@ -72,3 +72,10 @@ def test_documents_around_one_long_passage(spark):
 
 def test_no_documents(spark):
     assert nd.classify(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_table_of_documents_passes_through_the_driver(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five six"), (3, None)], "doc_id long, text string")
+    found = nd.classify(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
