@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm import decontamination, language_id, line_dedup, mixing, near_duplicates
-from ratinglab.llm.storage import materialize
+from ratinglab.llm.storage import materialize, spread
 
 
 # The wanted languages, and the share of a document that must be in one of them.
@@ -59,8 +59,8 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     keyed, key = with_row_key(docs)
     classes = near_duplicates.classify(keyed, id_col=key).select(key, "class_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
-    first = classes.join(keyed.select(key, "doc_id"), key).groupBy("class_id").agg(F.min(order).alias("first"))
-    return keyed.join(first.select(f"first.{key}"), key, "left_semi").select(*docs.columns)
+    first = classes.join(spread(keyed.select(key, "doc_id")), key).groupBy("class_id").agg(F.min(order).alias("first"))
+    return keyed.join(spread(first.select(f"first.{key}")), key, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,12 @@ def test_one_of_copies_with_null_and_repeated_ids(spark):
     )
 
 
+def test_choosing_copies_collects_no_table_of_documents(spark):
+    kept = corpus_pipeline.keep_one_of_copies(spark, spark.createDataFrame([(1, "a b c"), (2, "a b c")], SCHEMA), "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_leaks_with_null_and_repeated_ids(spark, scratch_dir):
     # A made-up question.
     item = "A farmer sells 12 apples to Anna and keeps 30 apples for the winter, how many apples did the farmer pick?"
