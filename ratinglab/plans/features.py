@@ -29,11 +29,10 @@ def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
     # A missing genre string is a genre of its own, apart from the empty one.
     genre = F.coalesce(F.concat(F.lit("="), "genres"), F.lit(""))
-    rows = P.interactions(ws).select("row_key", "user_id", "movie_id", "rating", "ts", genre.alias("genre"))
+    rows = P.interactions(ws).select("user_id", "movie_id", "rating", "ts", genre.alias("genre"))
     rows = add_earlier(rows, ["movie_id"], "ts", "rating", DAY, "movie")
-    rows = add_earlier(rows, ["user_id"], "ts", "rating", 30 * DAY, "user")
-    rows = add_earlier(rows, ["user_id", "genre"], "ts", "rating", 30 * DAY, "user_genre")
+    rows = add_earlier(rows, ["user_id"], "ts", "rating", 30 * DAY, "user", finer=("genre", "user_genre"))
     return rows.select(
-        "row_key", "user_n", "user_mean", "movie_n", "movie_mean", "user_genre_n", "user_genre_mean",
+        P.row_key().alias("row_key"), "user_n", "user_mean", "movie_n", "movie_mean", "user_genre_n", "user_genre_mean",
         F.col("user_age").alias("user_age_s"), F.col("movie_age").alias("movie_age_s"),
     )

@@ -40,6 +40,22 @@ def test_only_earlier_rows_count(spark, span):
         assert r["k_mean"] == (sum(earlier) / len(earlier) if earlier else None)
 
 
+@pytest.mark.parametrize("large", [0, 60, 1000])
+def test_keys_cut_into_spans_count_the_same(spark, large):
+    draw = random.Random(large)
+    rows = [(draw.choice([0, 0, 1, 2]), draw.choice("xyz"), draw.randrange(60), draw.randrange(1, 11) / 2) for _ in range(200)]
+    table = spark.createDataFrame(rows, "key int, kind string, at long, value double")
+    found = add_earlier(table, ["key"], "at", "value", 7, "k", finer=("kind", "both"), large=large).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        same = [(at, value, kind) for key, kind, at, value in rows if key == r["key"]]
+        earlier = [value for at, value, _ in same if at < r["at"]]
+        alike = [value for at, value, kind in same if at < r["at"] and kind == r["kind"]]
+        assert (r["k_n"], r["k_age"], r["both_n"]) == (len(earlier), r["at"] - min(same)[0], len(alike))
+        assert r["k_mean"] == (sum(earlier) / len(earlier) if earlier else None)
+        assert r["both_mean"] == (sum(alike) / len(alike) if alike else None)
+
+
 def test_split_users_keep_their_neighbours(spark, odd, monkeypatch):
     whole = {r["row_key"]: r for r in model_neighbours(spark, odd, k=3).collect()}
     monkeypatch.setattr(neighbours, "CHUNK", 2)
