@@ -79,8 +79,15 @@ def build_interactions_frame(valid: DataFrame, catalogue: DataFrame) -> DataFram
     )
 
 
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Rows of a stored stage with their key and year, which cost more to store than to compute."""
+    return rows.withColumns({"row_key": row_key(), "year": epoch_year("ts")})
+
+
 def interactions(ws: Workspace) -> DataFrame:
-    return ws.table("interactions", lambda: build_interactions_frame(valid_ratings(ws), movies(ws)))
+    built = lambda: build_interactions_frame(valid_ratings(ws), movies(ws)).drop("row_key", "year")
+    columns = ["row_key", "user_id", "movie_id", "rating", "ts", "year", "title", "genres"]
+    return with_row_key(ws.table("interactions", built)).select(*columns)
 
 
 # ---------------------------------------------------------------- split
@@ -90,10 +97,10 @@ def _first_split(ws: Workspace) -> DataFrame:
     """Outer hold-out with cold-start repair: adds stratum_1, held_1 and eligible_1."""
 
     def build() -> DataFrame:
-        rows = interactions(ws).select("row_key", "user_id", "movie_id", "rating", "ts", "year", "genres")
+        rows = interactions(ws).select("row_key", "user_id", "movie_id", "rating", "ts", "genres")
         s1 = stratified_holdout(rows, SPLIT_SEEDS[0], HOLDOUT_FRACTION).withColumnRenamed(
             "held_out", "held_1"
-        ).withColumnRenamed("stratum", "stratum_1")
+        ).withColumnRenamed("stratum", "stratum_1").drop("row_key")
         rest = s1.filter(~F.col("held_1"))
         held = mark_seen(
             s1.filter(F.col("held_1")), rest, flag="eligible_1",
@@ -101,7 +108,7 @@ def _first_split(ws: Workspace) -> DataFrame:
         )
         return rest.withColumn("eligible_1", F.lit(False)).unionByName(held)
 
-    return ws.table("split_outer", build)
+    return with_row_key(ws.table("split_outer", build))
 
 
 def split_table(ws: Workspace) -> DataFrame:
@@ -122,7 +129,7 @@ def split_table(ws: Workspace) -> DataFrame:
         train = s2.filter(~F.col("held_2"))
         candidates = s2.filter(F.col("held_2")).unionByName(
             outer.filter(F.col("eligible_1")).withColumn("held_2", F.lit(False))
-        )
+        ).drop("row_key", "year")
         checked = mark_seen(
             candidates, train, flag="seen",
             materialize=lambda keys: ws.table("split_train_keys", lambda: keys),
@@ -132,13 +139,13 @@ def split_table(ws: Workspace) -> DataFrame:
             .when(F.col("eligible_1") & F.col("seen"), F.lit("validation"))
             .otherwise(F.lit("dropped"))
         )
-        cols = ["row_key", "user_id", "movie_id", "rating", "ts", "year", "genres", "stratum_1", "held_1"]
+        cols = ["user_id", "movie_id", "rating", "ts", "genres", "stratum_1", "held_1"]
         flags = [(F.col("held_1") & ~F.col("eligible_1")).alias("moved_back"), "held_2"]
         return train.select(*cols, *flags, F.lit("train").alias("split")).unionByName(
             checked.select(*cols, *flags, side.alias("split"))
         )
 
-    return ws.table("split", build, partition_by=["split"])
+    return with_row_key(ws.table("split", build, partition_by=["split"]))
 
 
 def split_rows(ws: Workspace, name: str) -> DataFrame:
