@@ -207,7 +207,7 @@ def train_terms(ws: Workspace) -> DataFrame:
     return ws.table(
         "train_terms",
         lambda: with_base_terms(
-            ws, train_rows(ws).select("row_key", "user_id", "movie_id", "rating", "year", "genres")
+            ws, train_rows(ws).select("user_id", "movie_id", "rating", "year", "genres")
         ),
     )
 

@@ -13,3 +13,7 @@ def test_split_stages_store_no_derived_columns(spark, odd):
     assert KEY <= set(P.split_table(ws).columns) and KEY <= set(P.interactions(ws).columns)
     for stage in ("interactions", "split_outer", "split"):
         assert not KEY & set(spark.read.parquet(ws._tables[stage][0]).columns)
+
+
+def test_training_terms_store_no_row_key(spark, odd):
+    assert "row_key" not in P.train_terms(Workspace.of(spark, odd)).columns
