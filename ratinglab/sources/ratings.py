@@ -27,12 +27,14 @@ def validate_rating_rows(ratings: DataFrame) -> DataFrame:
 
     Grouping treats nulls (and NaN) as equal to themselves, so every copy of a
     delivered row lands in one group; the earliest ``received_at`` is kept.
-    Partial aggregation removes most copies before the shuffle, and the group
-    key includes the user and time, so a hot movie does not skew it.
+    Few rows are copies.  So rows are dealt by key first: grouping them where
+    they are read would hold nearly all rows of a file in memory, or spill them.
+    The key includes the user and time, so a hot movie does not skew it.
     """
     reason = rejection_reason()
     return (
-        ratings.groupBy(*RATING_KEY)
+        ratings.repartition(*RATING_KEY)
+        .groupBy(*RATING_KEY)
         .agg(F.min("received_at").alias("received_at"))
         .withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())

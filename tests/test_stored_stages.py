@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from ratinglab.plans import pipeline as P
 from ratinglab.plans.workspace import Workspace
+from ratinglab.sources.ratings import validate_rating_rows
+from ratinglab.sources.tables import RATINGS_SCHEMA
 
 KEY = {"row_key", "year"}
 
@@ -17,3 +19,12 @@ def test_split_stages_store_no_derived_columns(spark, odd):
 
 def test_training_terms_store_no_row_key(spark, odd):
     assert "row_key" not in P.train_terms(Workspace.of(spark, odd)).columns
+
+
+def test_ratings_are_dealt_by_key_before_they_are_grouped(spark):
+    rows = [(1, 1, 4.0, 1_000_000_000, None)] * 3 + [(1, None, 4.0, 1_000_000_000, None)]
+    checked = validate_rating_rows(spark.createDataFrame(rows, RATINGS_SCHEMA))
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    # A plan lists its first step last.
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")
+    assert sorted(r["valid"] for r in checked.collect()) == [False, True]
