@@ -25,3 +25,10 @@ def test_split_users_change_nothing(spark, odd, monkeypatch):
     split = {tuple(r)[:2]: r for r in similarity.movie_similarities(ratings).collect()}
     assert whole.keys() == split.keys()
     assert all(split[k].similarity == pytest.approx(r.similarity, abs=1e-12) and split[k].n_common == r.n_common for k, r in whole.items())
+
+
+def test_pairs_of_movies_are_not_moved(spark, odd):
+    pairs = similarity.movie_similarities(P.valid_ratings(Workspace.of(spark, odd)))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    # A plan lists its last step first: nothing is exchanged once pairs are made.
+    assert plan.index("MapInArrow") < plan.index("Exchange")
