@@ -132,6 +132,23 @@ def final_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     return table
 
 
+def last_candidates(reach: DataFrame, ranking: DataFrame, mu: float) -> DataFrame:
+    """Add ``end``, the last rank that can be in the list of a user with effect ``u`` whose list is full by rank ``p``.
+
+    That is ``p``, unless rounded scores put the movies around it in another order than ``ranking``.
+    """
+    steps = ranking.groupBy("step").agg(F.max("pos").alias("last"), F.min("c").alias("low"), F.max("c").alias("high"))
+    below = steps.select((F.col("step") + F.lit(1)).alias("step"), F.col("last").alias("last_below"), F.col("high").alias("below"))
+    above = steps.select((F.col("step") - F.lit(1)).alias("step"), F.col("low").alias("above"))
+    ends = (
+        ranking.select(F.col("pos").alias("p"), "step").join(steps, "step").join(below, "step", "left").join(above, "step", "left")
+        .select("p", "low", "high", "below", "above", F.greatest("last", "last_below").alias("tie_end"))
+    )
+    low, high, below, above = (F.round(F.lit(mu) + F.col("u") + F.col(c), 9) for c in ("low", "high", "below", "above"))
+    mixed = (low != high) | F.coalesce(low == below, F.lit(False)) | F.coalesce(high == above, F.lit(False))
+    return reach.join(ends, "p").withColumn("end", F.when(mixed, F.col("tie_end")).otherwise(F.col("p")))
+
+
 def recommend_top_movies(
     train: DataFrame,
     catalogue: DataFrame,
@@ -147,8 +164,13 @@ def recommend_top_movies(
     first ``p`` of that ranking, where ``p = k + #{i : x_i - i < k}`` over the
     ranks ``x_1 < x_2 < ...`` of the movies the user rated.  Each user then
     expands only ``p`` candidate ranks (about ``k`` plus the rated movies
-    ranked above them) and those tied with the last, never the full users x
-    movies product.
+    ranked above them), never the full users x movies product.
+
+    Scores are compared by nine decimals, then by movie.  The ranking puts
+    movies in steps of ``c``, by id within a step, so it has the order of the
+    scores wherever all movies of a step score the same and those of the next
+    steps don't.  Only where the last rank's step is not like that for a user,
+    all of it and of the step below are candidates too.
     """
     movies = lookup(
         lookup(catalogue.select("movie_id", "genres"), model.movie.select("movie_id", F.col("effect").alias("m")), "movie_id"),
@@ -157,19 +179,11 @@ def recommend_top_movies(
         null_safe=True,
     ).filter(F.col("m").isNotNull())
     movies = movies.withColumn("c", F.col("m") + F.coalesce(F.col("g"), F.lit(0.0)))
+    movies = movies.withColumn("step", F.floor(F.col("c") * F.lit(1e8)))
     ranking = global_rank(
-        movies.select("movie_id", "c"), [F.desc("c"), F.asc("movie_id")], materialize, name="pos"
-    ).select("pos", "movie_id", "c")
+        movies.select("movie_id", "c", "step"), [F.desc("step"), F.asc("movie_id")], materialize, name="pos"
+    ).select("pos", "movie_id", "c", "step")
     n_ranked = ranking.count()
-    # Movies whose parts differ by less than the rounding of scores can tie: the last position of such a run.
-    step = F.floor(F.col("c") * F.lit(1e8))
-    last = ranking.groupBy(step.alias("step")).agg(F.max("pos").alias("last"))
-    below = last.select((F.col("step") + F.lit(1)).alias("step"), F.col("last").alias("below"))
-    tie_ends = (
-        ranking.withColumn("step", step).join(last, "step").join(below, "step", "left")
-        .select(F.col("pos").alias("p"), F.greatest("last", "below").alias("tie_end"))
-    )
-
     rated = train.select("user_id", "movie_id").distinct().join(ranking.select("movie_id", "pos"), "movie_id")
     ahead = rated.withColumn("i", F.row_number().over(Window.partitionBy("user_id").orderBy("pos"))).groupBy(
         "user_id"
@@ -178,10 +192,10 @@ def recommend_top_movies(
     reach = lookup(users, ahead, "user_id").select(
         "user_id", "u", F.least(F.lit(n_ranked), F.lit(k) + F.coalesce(F.col("skip"), F.lit(0))).alias("p")
     )
-    reach = reach.filter(F.col("p") > 0).join(tie_ends, "p")
+    reach = last_candidates(reach.filter(F.col("p") > 0), ranking, model.mu)
     candidates = (
-        reach.select("user_id", "u", F.explode(F.sequence(F.lit(1), F.col("tie_end").cast("int"))).alias("pos"))
-        .join(ranking, "pos")
+        reach.select("user_id", "u", F.explode(F.sequence(F.lit(1), F.col("end").cast("int"))).alias("pos"))
+        .join(ranking.drop("step"), "pos")
         .join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
         .withColumn("score", F.lit(model.mu) + F.col("u") + F.col("c"))
     )

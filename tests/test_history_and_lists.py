@@ -12,6 +12,7 @@ from ratinglab.plans.compare import duckdb_views, frame_differences
 from ratinglab.plans.features import RATING_HISTORY_FEATURES_SQL, rating_history_features
 from ratinglab.plans.list_quality import RECOMMENDATION_QUALITY_REPORT_SQL, recommendation_quality_report
 from ratinglab.plans.neighbours import MODEL_NEIGHBOURS_SQL, model_neighbours
+from ratinglab.plans.scoring import last_candidates
 
 JOBS = [
     (rating_history_features, RATING_HISTORY_FEATURES_SQL),
@@ -62,3 +63,15 @@ def test_split_users_keep_their_neighbours(spark, odd, monkeypatch):
     for r in model_neighbours(spark, odd, k=3).collect():
         assert r["prediction"] == pytest.approx(whole[r["row_key"]]["prediction"], abs=1e-12)
         assert r["n_neighbours"] == whole[r["row_key"]]["n_neighbours"]
+
+
+def test_movies_of_equal_score_are_not_all_candidates(spark):
+    # Fifty movies of one score, two that rounding may reorder, and one far below.
+    parts = [0.5] * 50 + [0.3000000041, 0.3000000039, 0.1]
+    rows = [(i + 1, i + 1, c, int(c * 1e8)) for i, c in enumerate(parts)]
+    ranking = spark.createDataFrame(rows, "pos long, movie_id long, c double, step long")
+    reach = spark.createDataFrame([(1, 0.0, 10), (2, 0.0, 51), (3, 0.0, 53)], "user_id long, u double, p long")
+    ends = {r.user_id: r.end for r in last_candidates(reach, ranking, 3.0).collect()}
+    assert ends == {1: 10, 2: 51, 3: 53}
+    mixed = ranking.replace(0.3000000041, 0.3000000061, subset=["c"])
+    assert last_candidates(reach.filter("user_id = 2"), mixed, 3.0).first().end == 52
