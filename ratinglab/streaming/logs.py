@@ -42,12 +42,11 @@ def arrived_late(days: int = LATE_DAYS) -> Column:
 
 
 class RatingLog:
-    """Distinct ratings with their earliest arrival, late arrivals, counts per day and figures per movie."""
+    """Distinct ratings with their earliest arrival, and from these counts per day and figures per movie."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self._distinct = PartTable(spark, f"{self.root}/distinct", RATINGS)
-        self._late = PartTable(spark, f"{self.root}/late", RATINGS)
         self._daily = PartTable(spark, f"{self.root}/daily", DAILY)
         self._movies = PartTable(spark, f"{self.root}/movies", MOVIE_STATS)
 
@@ -60,12 +59,12 @@ class RatingLog:
         month = F.when((ts >= TS_MIN) & (ts < TS_END), F.floor(ts / MONTH).cast("string")).otherwise(F.lit("other"))
         touched = self._distinct.merge(
             ratings.select(*RATING_KEY, "received_at", month.alias("part")),
-            lambda rows: rows.groupBy("part", *RATING_KEY).agg(F.min("received_at").alias("received_at")),
+            # Few ratings are repeated: dealt by key first, they aren't grouped twice.
+            lambda rows: rows.repartition(*RATING_KEY).groupBy("part", *RATING_KEY).agg(F.min("received_at").alias("received_at")),
         )
         if not touched:
             return
         valid = self._distinct.read(touched).filter(rejection_reason().isNull())
-        self._late.replace(valid.filter(arrived_late()), touched)
         self._daily.replace(
             valid.groupBy("part", epoch_day("ts").alias("day")).agg(
                 F.count_if(~arrived_late()).alias("n_on_time"), F.count_if(arrived_late()).alias("n_late")
@@ -84,7 +83,8 @@ class RatingLog:
         return self._distinct.read().select(*RATING_KEY, "received_at")
 
     def late_arrivals(self) -> DataFrame:
-        return self._late.read().select(*RATING_KEY, "received_at")
+        """The valid ones among the distinct ratings that arrived late."""
+        return self.distinct_ratings().filter(rejection_reason().isNull() & arrived_late())
 
     def daily_counts(self) -> DataFrame:
         """A month has whole days, so each day lies in one part."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -103,3 +104,13 @@ def test_request_stream_answers_each_request_once(spark, sf001, scratch_dir):
     exp = final_model_scoring(spark, sf001)
     assert got.count() == exp.count() == requests.count()
     assert got.select(*exp.columns).exceptAll(exp).count() == 0
+
+
+def test_rating_log_stores_each_rating_once(spark, scratch_dir):
+    early, late = datetime.datetime(2001, 9, 9), datetime.datetime(2001, 10, 9)
+    rows = [(1, 1, 4.0, 1_000_000_000, late), (1, 2, 4.0, 1_000_000_000, early), (1, 2, 4.0, 1_000_000_000, late)]
+    log = RatingLog(spark, scratch_dir)
+    log.merge(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long, received_at timestamp_ntz"))
+    assert [r.movie_id for r in log.late_arrivals().collect()] == [1]
+    assert log.distinct_ratings().count() == 2
+    assert sorted(os.listdir(scratch_dir)) == ["daily", "distinct", "movies"]
