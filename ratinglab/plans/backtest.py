@@ -1,102 +1,149 @@
 """How well the bias model predicts the future: one fit per year, on all earlier ratings.
 
-The fits of all years are one plan.  A rating trains the models of all later
-years, so sums carry the model's year as a key.  Sums per movie are running
-totals over the years; only the sums per user need the single ratings, since
-the effects of their movies change with each model.
+A rating trains the models of all later years, but moves only once.  Users are
+dealt into groups; each task gets all ratings of its users and the yearly totals
+of every movie.  With them it fits the movie and user effects of every year.
+Only the genre effects need all users, so tasks return sums by year and genre.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratinglab.plans import pipeline as P
 from ratinglab.plans.workspace import Workspace
 
 PENALTY = 5.0
-
-
-def _for_later_years(rows: DataFrame, years: list[int]) -> DataFrame:
-    """Each row once for every model that it trains, in the column ``model``."""
-    later = F.filter(F.array(*map(F.lit, years)), lambda y: y > F.col("year"))
-    return rows.withColumn("model", F.explode(later)).drop("year")
-
-
-def _join_model(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add a table's columns by ``model`` and ``key``, null matching null."""
-    t = table.withColumnsRenamed({key: "_key", "model": "_model"})
-    on = (rows["model"] == t["_model"]) & rows[key].eqNullSafe(t["_key"])
-    return rows.join(t, on, "left").drop("_key", "_model")
-
-
-def backtest(interactions: DataFrame, penalty: float = PENALTY, store=lambda name, table: table) -> DataFrame:
+# Ratings of a group of users, about, and the fewest groups.  Every group gets all movies' totals.
+GROUP_ROWS, MIN_GROUPS = 1 << 22, 16
+
+_TOTALS = pa.schema(
+    [("year", pa.int32()), ("genres", pa.string())]
+    + [(c, pa.int64()) for c in ("past_n", "n", "n_known")]
+    + [(c, pa.float64()) for c in ("past_left", "mean", "spread", "mean_known", "spread_known", "squares")]
+)
+
+
+def _by_genre(genre: np.ndarray, error: np.ndarray, n_genres: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per genre the number of errors, their mean and the sum of squares around it."""
+    n = np.bincount(genre, minlength=n_genres)
+    mean = np.bincount(genre, error, n_genres) / np.maximum(n, 1)
+    return n, mean, np.bincount(genre, (error - mean[genre]) ** 2, n_genres)
+
+
+def _fit_years(
+    years: list[int], means: list[float], penalty: float
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For tasks with all movies' yearly totals (``n`` is set) and all ratings of some users."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pa.Table.from_batches(parts)
+        single = pc.is_null(rows["n"])
+        totals, ratings = rows.filter(pc.invert(single)), rows.filter(single)
+        if not len(ratings):
+            return
+
+        def ids(table: pa.Table, name: str) -> np.ndarray:
+            return pc.fill_null(table[name], np.iinfo(np.int64).min).to_numpy()
+
+        movies, place = np.unique(ids(totals, "movie_id"), return_inverse=True)
+        cell = place * len(years) + np.searchsorted(years, totals["year"].to_numpy())
+        n_movie, sum_movie = (
+            np.bincount(cell, totals[c].to_numpy(), len(movies) * len(years)).reshape(-1, len(years)).cumsum(axis=1)
+            for c in ("n", "rating")
+        )
+        genres = ratings["genres"].combine_chunks().dictionary_encode(null_encoding="encode")
+        names, genre = genres.dictionary.to_pylist(), genres.indices.to_numpy()
+        users, user = np.unique(ids(ratings, "user_id"), return_inverse=True)
+        movie, year = np.searchsorted(movies, ids(ratings, "movie_id")), np.searchsorted(years, ratings["year"].to_numpy())
+        rating = ratings["rating"].to_numpy()
+        # In one order whatever arrives first, so that sums repeat to the last digit.
+        order = np.lexsort((rating, movie, user, year))
+        user, movie, year, rating, genre = (x[order] for x in (user, movie, year, rating, genre))
+        for i in range(1, len(years)):
+            begin, end = np.searchsorted(year, [i, i + 1])
+            past, new = slice(0, begin), slice(begin, end)
+            n, left = n_movie[:, i - 1], sum_movie[:, i - 1] - n_movie[:, i - 1] * means[i]
+            m0, m_l = left / np.maximum(n, 1), left / np.maximum(n + penalty, 1)
+            over = rating[past] - means[i]
+            n_user = np.bincount(user[past], minlength=len(users))
+            plain = over - m0[movie[past]]
+            u0 = np.bincount(user[past], plain, len(users)) / np.maximum(n_user, 1)
+            u_l = np.bincount(user[past], over - m_l[movie[past]], len(users)) / np.maximum(n_user + penalty, 1)
+            past_n = np.bincount(genre[past], minlength=len(names))
+            past_left = np.bincount(genre[past], plain - u0[user[past]], len(names))
+            over = rating[new] - means[i]
+            # Effects without past ratings are 0.
+            error = over - m_l[movie[new]] - u_l[user[new]]
+            known = (n[movie[new]] > 0) & (n_user[user[new]] > 0)
+            n_new, mean, spread = _by_genre(genre[new], error, len(names))
+            n_known, mean_known, spread_known = _by_genre(genre[new][known], error[known], len(names))
+            found = {
+                "year": np.full(len(names), years[i]), "genres": names, "past_n": past_n, "past_left": past_left,
+                "n": n_new, "mean": mean, "spread": spread,
+                "n_known": n_known, "mean_known": mean_known, "spread_known": spread_known,
+                "squares": np.bincount(genre[new], over**2, len(names)),
+            }
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(found), schema=_TOTALS, preserve_index=False)
+
+    return run
+
+
+def backtest(interactions: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per year but the first: the error of the movie, user and genre model of all earlier ratings.
 
     ``interactions`` has user_id, movie_id, rating, year and genres.  A term
     that the past lacks counts as 0.  ``n_cold`` ratings have a new user or
     movie; ``rmse_known`` leaves them out, ``rmse_mean`` predicts the past mean.
-    ``store`` may write a named table and read it back.
     """
     # One row per year.
     per_year = interactions.groupBy("year").agg(F.count("*").alias("n"), F.sum("rating").alias("total")).collect()
-    years = sorted(r["year"] for r in per_year)
-    means = []
-    for year in years[1:]:
-        past = [(r["n"], r["total"]) for r in per_year if r["year"] < year]
-        n_past = sum(n for n, _ in past)
-        means.append((year, n_past, sum(total for _, total in past) / n_past))
-    mu = interactions.sparkSession.createDataFrame(means, "model int, n_past long, mu double")
-
-    # Running totals: a year's sums count for every later model.
-    yearly = interactions.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    left = F.sum("total") - F.sum("n") * F.first("mu")
-    movies = store(
-        "movies",
-        _for_later_years(yearly, years).join(F.broadcast(mu), "model").groupBy("model", "movie_id").agg(
-            (left / F.sum("n")).alias("m0"), (left / (F.sum("n") + F.lit(penalty))).alias("mL")
-        ),
-    )
-    past = _for_later_years(interactions.select("user_id", "movie_id", "rating", "year", "genres"), years)
-    past = _join_model(past, movies, "movie_id").join(F.broadcast(mu), "model")
-    # Genre and user sums both come from these.
-    tastes = store(
-        "tastes",
-        past.groupBy("model", "user_id", "genres").agg(
-            F.count("*").alias("n"),
-            F.sum(F.col("rating") - F.col("mu") - F.col("m0")).alias("s0"),
-            F.sum(F.col("rating") - F.col("mu") - F.col("mL")).alias("sL"),
-        ),
-    )
-    users = store(
-        "users",
-        tastes.groupBy("model", "user_id").agg(
-            (F.sum("s0") / F.sum("n")).alias("u0"), (F.sum("sL") / (F.sum("n") + F.lit(penalty))).alias("uL")
-        ),
+    per_year = sorted((r["year"], r["n"], r["total"]) for r in per_year)
+    years = [year for year, _, _ in per_year]
+    # Of the ratings before each year.
+    counts = [sum(n for _, n, _ in per_year[:i]) for i in range(len(years))]
+    means = [sum(total for _, _, total in per_year[:i]) / max(n, 1) for i, n in enumerate(counts)]
+    past = interactions.sparkSession.createDataFrame(list(zip(years, counts)), "year int, n_past long")
+
+    groups = max(MIN_GROUPS, -(-sum(n for _, n, _ in per_year) // GROUP_ROWS))
+    totals = interactions.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("rating"))
+    totals = totals.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    ratings = interactions.select(
+        "user_id", "movie_id", "rating", "year", "genres", F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("int").alias("group")
     )
-    genres = tastes.join(users, ["model", "user_id"]).groupBy("model", "genres").agg(
-        (F.sum(F.col("s0") - F.col("n") * F.col("u0")) / F.sum("n")).alias("g")
+    dealt = ratings.unionByName(totals, allowMissingColumns=True).repartitionById(groups, "group").drop("group")
+    sums = dealt.mapInArrow(
+        _fit_years(years, means, penalty),
+        "year int, genres string, past_n long, n long, n_known long, past_left double, "
+        "mean double, spread double, mean_known double, spread_known double, squares double",
     )
 
-    rows = interactions.select("user_id", "movie_id", "rating", "genres", F.col("year").alias("model"))
-    rows = rows.join(F.broadcast(mu), "model")
-    rows = _join_model(rows, movies.drop("m0"), "movie_id")
-    rows = _join_model(_join_model(rows, users.drop("u0"), "user_id"), genres, "genres")
-    prediction = F.col("mu") + sum((F.coalesce(c, F.lit(0.0)) for c in ("mL", "uL", "g")), F.lit(0.0))
-    cold = F.col("mL").isNull() | F.col("uL").isNull()
+    same = Window.partitionBy("year", "genres")
+    effect = F.coalesce(F.try_divide(F.sum("past_left").over(same), F.sum("past_n").over(same)), F.lit(0.0))
 
-    def rmse(predicted: Column, where: Column | None = None) -> Column:
-        squared = F.pow(F.col("rating") - predicted, 2)
-        return F.sqrt(F.avg(squared if where is None else F.when(where, squared)))
+    def squares(suffix: str = "") -> Column:
+        return F.sum(F.col(f"spread{suffix}") + F.col(f"n{suffix}") * F.pow(F.col(f"mean{suffix}") - F.col("g"), 2))
 
-    return rows.groupBy(F.col("model").alias("year"), "n_past").agg(
-        F.count("*").alias("n"), F.count_if(cold).alias("n_cold"), rmse(prediction).alias("rmse"),
-        rmse(prediction, ~cold).alias("rmse_known"), rmse(F.col("mu")).alias("rmse_mean"),
+    found = sums.withColumn("g", effect).groupBy("year").agg(
+        F.sum("n").alias("n"), (F.sum("n") - F.sum("n_known")).alias("n_cold"),
+        F.sqrt(squares() / F.sum("n")).alias("rmse"),
+        F.sqrt(F.try_divide(squares("_known"), F.sum("n_known"))).alias("rmse_known"),
+        F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse_mean"),
     )
+    return found.join(F.broadcast(past), "year").select("year", "n_past", "n", "n_cold", "rmse", "rmse_known", "rmse_mean")
 
 
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of each year's ratings under a model of all earlier ones."""
     ws = Workspace.of(spark, data_dir)
-    store = lambda name, table: ws.table(f"backtest_{name}", lambda: table)
-    return ws.table("backtest", lambda: backtest(P.interactions(ws), store=store))
+    return ws.table("backtest", lambda: backtest(P.interactions(ws)))

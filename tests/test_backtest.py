@@ -53,3 +53,16 @@ def test_one_year_has_nothing_to_learn_from(spark):
     schema = "user_id long, movie_id long, rating double, year int, genres string"
     assert backtest.backtest(spark.createDataFrame([(1, 1, 3.0, 2000, "g")], schema)).collect() == []
     assert backtest.backtest(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_ratings_move_once_for_all_years(spark, monkeypatch):
+    rows = [(u, m, float(1 + (u * m + y) % 5), 2000 + y, "g" if m % 2 else None) for u in range(9) for m in range(5) for y in range(4)]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, year int, genres string")
+    found = backtest.backtest(table)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Generate explode" not in plan.split("MapInArrow")[0]
+    whole = {r.year: tuple(r) for r in found.collect()}
+    monkeypatch.setattr(backtest, "MIN_GROUPS", 1)
+    monkeypatch.setattr(backtest, "GROUP_ROWS", 50)
+    for r in backtest.backtest(table).collect():
+        assert tuple(r) == pytest.approx(whole[r.year], abs=1e-12)
