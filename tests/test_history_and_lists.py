@@ -75,3 +75,14 @@ def test_movies_of_equal_score_are_not_all_candidates(spark):
     assert ends == {1: 10, 2: 51, 3: 53}
     mixed = ranking.replace(0.3000000041, 0.3000000061, subset=["c"])
     assert last_candidates(reach.filter("user_id = 2"), mixed, 3.0).first().end == 52
+
+
+def test_pairs_of_asked_and_rated_movies_are_not_moved(spark):
+    asked = spark.createDataFrame([(1, 9), (2, 9), (3, 9)], "user_id long, movie_id long")
+    rated = spark.createDataFrame([(1, 5, 1.0), (1, 6, -1.0), (1, 7, 9.0), (2, 7, 9.0)], "user_id long, movie_id long, e double")
+    alike = spark.createDataFrame([(5, 9, 0.75, 3), (6, 9, 0.25, 3), (7, 9, -0.5, 3)], "movie_a long, movie_b long, similarity double, n_common long")
+    found = neighbours.neighbour_adjustments(asked, rated, alike, 20)
+    assert [tuple(r) for r in found.collect()] == [(1, 9, 0.5, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # A plan lists its last step first: nothing is exchanged once pairs are made.
+    assert plan.index("MapInArrow") < plan.index("Exchange")
