@@ -43,7 +43,8 @@ def fit_factors(
     sides: dict[str, list[DataFrame]] = {"user_id": [], "movie_id": []}
     rows = rows.select("user_id", "movie_id", "left")
     for factor in range(k):
-        movies = rows.select("movie_id").distinct().withColumn("value", _first_values(factor))
+        # Stored, so that Spark knows its size and need not move the rows to join a small table.
+        movies = store(f"first_{factor}", rows.select("movie_id").distinct().withColumn("value", _first_values(factor)))
         for sweep in range(sweeps):
             users = store(f"users_{factor}_{sweep}", _best_values(rows, movies, "movie_id", "user_id", penalty))
             movies = store(f"movies_{factor}_{sweep}", _best_values(rows, users, "user_id", "movie_id", penalty))

@@ -43,3 +43,11 @@ def test_predictions_stay_near_the_baseline(spark, request, folder):
     assert (got.prediction != got.baseline).mean() > 0.5
     users, movies = latent_vectors(Workspace.of(spark, data))
     assert {len(r.factors) for r in users.collect() + movies.collect()} == {3}
+
+
+def test_joined_values_are_stored(spark, scratch_dir):
+    # A table of unknown size would make Spark move all rows to join it.
+    stored, store = [], stored_in(spark, scratch_dir)
+    rows = spark.createDataFrame([(1, 1, 0.5), (2, 1, -0.5)], "user_id long, movie_id long, left double")
+    fit_factors(rows, 2, 1.0, 1, lambda name, table: (stored.append(name), store(name, table))[1])
+    assert stored[0] == "first_0" and "first_1" in stored
