@@ -14,7 +14,7 @@ skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +88,11 @@ def best_of(curve: Sequence[tuple[float, float | None, int]]) -> float | None:
 
 
 def sweep_shared_lambda(
-    train: DataFrame, test: DataFrame, mu: float, grid: Sequence[float] = LAMBDA_GRID
+    train: DataFrame,
+    test: DataFrame,
+    mu: float,
+    grid: Sequence[float] = LAMBDA_GRID,
+    materialize: Callable[[DataFrame], DataFrame] = lambda table: table,
 ) -> list[tuple[float, float | None, int]]:
     """Test RMSE of ``mu + mL + uL`` for every penalty of ``grid`` in one plan.
 
@@ -96,9 +100,12 @@ def sweep_shared_lambda(
     aggregated once; all user effects come from one ``groupBy`` with a column
     per penalty, and all test errors from one more aggregate.  The number of
     scans does not grow with the grid.  Returns (lambda, rmse, n_null) rows.
+
+    With ``materialize`` (write and read back), Spark knows how small the sums
+    per movie are before it joins them, and leaves the training rows in place.
     """
-    stats = train.groupBy("movie_id").agg(
-        F.count("*").alias("n_m"), F.sum(F.col("rating") - F.lit(mu)).alias("s_m")
+    stats = materialize(
+        train.groupBy("movie_id").agg(F.count("*").alias("n_m"), F.sum(F.col("rating") - F.lit(mu)).alias("s_m"))
     )
 
     def m_l(lam: float) -> Column:

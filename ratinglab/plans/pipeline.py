@@ -167,7 +167,9 @@ def mu(ws: Workspace) -> float:
 def lambda_curve(ws: Workspace) -> list[tuple[float, float | None, int]]:
     return ws.value(
         "lambda_curve",
-        lambda: sweep_shared_lambda(train_rows(ws), split_rows(ws, "test"), mu(ws), LAMBDA_GRID),
+        lambda: sweep_shared_lambda(
+            train_rows(ws), split_rows(ws, "test"), mu(ws), LAMBDA_GRID, lambda stats: ws.table("movie_sums", lambda: stats)
+        ),
     )
 
 

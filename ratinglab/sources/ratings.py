@@ -29,11 +29,12 @@ def validate_rating_rows(ratings: DataFrame) -> DataFrame:
     delivered row lands in one group; the earliest ``received_at`` is kept.
     Few rows are copies.  So rows are dealt by key first: grouping them where
     they are read would hold nearly all rows of a file in memory, or spill them.
-    The key includes the user and time, so a hot movie does not skew it.
+    They are dealt by user, so a hot movie does not skew it, and later stages
+    find a user's ratings together: sums per user are complete before they move.
     """
     reason = rejection_reason()
     return (
-        ratings.repartition(*RATING_KEY)
+        ratings.repartition("user_id")
         .groupBy(*RATING_KEY)
         .agg(F.min("received_at").alias("received_at"))
         .withColumn("reason", reason)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ratinglab.plans import pipeline as P
 from ratinglab.plans.workspace import Workspace
 from ratinglab.sources.ratings import validate_rating_rows
@@ -28,3 +30,16 @@ def test_ratings_are_dealt_by_key_before_they_are_grouped(spark):
     # A plan lists its first step last.
     assert plan.rindex("Aggregate") < plan.rindex("Exchange")
     assert sorted(r["valid"] for r in checked.collect()) == [False, True]
+
+
+def test_ratings_of_a_user_are_stored_together(spark):
+    rows = [(user, movie, 4.0, 1_000_000_000, None) for user in range(20) for movie in range(9)]
+    checked = validate_rating_rows(spark.createDataFrame(rows, RATINGS_SCHEMA).repartition(7))
+    places = checked.select("user_id", F.spark_partition_id().alias("place")).distinct()
+    assert places.count() == 20
+
+
+def test_sums_per_movie_are_stored_before_they_are_joined(spark, odd):
+    ws = Workspace.of(spark, odd)
+    P.lambda_curve(ws)
+    assert "movie_sums" in ws._tables
